@@ -41,16 +41,18 @@ def workspace(spark: SparkSession) -> str:
     """Shared folder for checkpoints, models and stream state.
 
     Taken from ``spark.checkpoint.dir`` (or the SparkContext checkpoint
-    directory).  Only a local-mode session without one gets a fresh
-    temporary folder; a cluster session without one is an error, because a
-    machine-local folder would not survive the loss of an executor.
+    directory).  Only a local-mode session without one gets a folder of its
+    own on this machine (kept between runs, so saved models are reused); a
+    cluster session without one is an error, because a machine-local folder
+    would not survive the loss of an executor.
     """
     sc = spark.sparkContext
     path = spark.conf.get(WORKSPACE_CONF, None) or sc.getCheckpointDir()
     if not path:
         if not sc.master.startswith("local"):
             raise RuntimeError(f"set {WORKSPACE_CONF} to a shared folder for checkpoints and models")
-        path = tempfile.mkdtemp(prefix="sylva-ws-")
+        path = os.path.join(tempfile.gettempdir(), f"sylva-workspace-{os.getuid()}")
+        os.makedirs(path, exist_ok=True)
         spark.conf.set(WORKSPACE_CONF, path)
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(path)
