@@ -8,8 +8,6 @@ standardisation is switched off.  EEE is the positive class (label 1.0).
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
@@ -142,69 +140,3 @@ def binary_metrics(df: DataFrame, prob: str, label: str, groups: list[str], thre
 def _one_row_join(a: DataFrame, b: DataFrame) -> DataFrame:
     """Attach the columns of single-row ``b`` to single-row ``a`` with an equi-join on a constant key."""
     return a.withColumn("_k", F.lit(1)).join(b.withColumn("_k", F.lit(1)), on="_k", how="left").drop("_k")
-
-
-def tune(
-    folds: DataFrame,
-    grid: list[tuple[float, float]] = GRID,
-    n_folds: int = 5,
-    parallelism: int = 8,
-    text_col: str = "combined_text",
-) -> DataFrame:
-    """Cross-validated metrics of every grid point.
-
-    For each fold, tokens, vocabulary, TF-IDF and scaling are fitted on the
-    other folds only; the grid's models are fitted concurrently (MLlib jobs
-    from a thread pool) on the cached training features and scored on the
-    held-out fold.  Held-out predictions of all grid points are evaluated
-    in one aggregate per fold; only the per-grid-point metrics (one row per
-    grid point and fold) are gathered.
-    """
-    spark = folds.sparkSession
-    data = folds.withColumn("label", label_column(F.col("category")))
-    rows = []
-    for f in range(1, n_folds + 1):
-        train = data.where(F.col("fold") != f)
-        held = data.where(F.col("fold") == f)
-        stages, _ = fit_feature_stages(train, text_col=text_col)
-        feats = PipelineModel(stages)
-        tr = feats.transform(train).select("features", "label").cache()
-        va = feats.transform(held).select("rec_id", "features", "label").cache()
-        tr.count()
-        va.count()
-
-        def fit_one(point):
-            return estimator(*point).fit(tr)
-
-        with ThreadPoolExecutor(max_workers=parallelism) as pool:
-            models = list(pool.map(fit_one, grid))
-        preds = None
-        for i, m in enumerate(models):
-            p = m.transform(va).select(
-                F.lit(i).alias("grid"), vector_to_array(F.col("probability")).getItem(1).alias("prob"), "label"
-            )
-            preds = p if preds is None else preds.unionByName(p)
-        for r in binary_metrics(preds, "prob", "label", ["grid"]).collect():
-            rows.append((r.grid, f, r.roc_auc, r.accuracy, r.sensitivity, r.specificity))
-        tr.unpersist()
-        va.unpersist()
-    per_fold = spark.createDataFrame(
-        rows, "grid int, fold int, roc_auc double, accuracy double, sensitivity double, specificity double"
-    )
-    points = spark.createDataFrame(
-        [(i, p, m) for i, (p, m) in enumerate(grid)], "grid int, penalty double, mixture double"
-    )
-    summary = per_fold.groupBy("grid").agg(
-        F.avg("roc_auc").alias("mean_roc_auc"),
-        F.avg("accuracy").alias("mean_accuracy"),
-        F.avg("sensitivity").alias("mean_sensitivity"),
-        F.avg("specificity").alias("mean_specificity"),
-    )
-    best = Window.orderBy(
-        F.col("mean_roc_auc").desc_nulls_last(), F.col("penalty").desc(), F.col("mixture").asc()
-    )
-    return (
-        points.join(summary, on="grid", how="left")
-        .withColumn("is_best", F.row_number().over(best) == 1)
-        .select("penalty", "mixture", "mean_roc_auc", "mean_accuracy", "mean_sensitivity", "mean_specificity", "is_best")
-    )

@@ -27,7 +27,12 @@ def valid_reviews(reviews: DataFrame) -> DataFrame:
 
 
 def named_reviews(reviews: DataFrame, theses: DataFrame) -> DataFrame:
-    """One row per (valid review, record it names)."""
+    """One row per (valid review, record it names).
+
+    Whether a review's DOI names any record is decided by a semi/anti join
+    against the distinct record DOIs, so the same plan also runs with the
+    reviews arriving as a stream (stream-static joins only).
+    """
     valid = valid_reviews(reviews)
     direct = valid.where(F.col("rec_id").isNotNull()).select(*REVIEW_COLUMNS, "rec_id")
     loose = (
@@ -39,12 +44,15 @@ def named_reviews(reviews: DataFrame, theses: DataFrame) -> DataFrame:
     record_dois = records.where(F.col("doi").isNotNull()).select(
         "rec_id", F.lower(strip_ws(F.col("doi"))).alias("doi_key")
     )
-    by_doi = loose.where(F.col("doi_key").isNotNull()).join(record_dois, on="doi_key", how="inner").select(
-        *REVIEW_COLUMNS, "rec_id"
+    known = record_dois.select("doi_key").distinct()
+    by_doi = (
+        loose.join(known, on="doi_key", how="left_semi")
+        .join(record_dois, on="doi_key", how="inner")
+        .select(*REVIEW_COLUMNS, "rec_id")
     )
     record_titles = records.where(F.col("title").isNotNull()).select("rec_id", "title")
     by_title = (
-        loose.join(by_doi.select("review_id").distinct(), on="review_id", how="left_anti")
+        loose.join(known, on="doi_key", how="left_anti")
         .where(F.col("title").isNotNull())
         .join(record_titles, on="title", how="inner")
         .select(*REVIEW_COLUMNS, "rec_id")

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from sylva.functions.text import combine_text
 from sylva.operators import model as ml
+from sylva.operators import tuning
 from sylva.plans import cleaning, sampling
 from sylva.plans.common import materialise
 from sylva.session import workspace_path
@@ -56,7 +57,7 @@ def tune_classifier(spark: SparkSession, tables_dir: str, seed: int = sampling.D
     path = os.path.join(store_path(spark, tables_dir, seed), "tuning")
     if not _exists(spark, os.path.join(path, "_SUCCESS")):
         folds = materialise(sampling.train_with_folds(spark, tables_dir, seed))
-        ml.tune(folds).write.mode("overwrite").parquet(path)
+        tuning.tune(folds).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 

@@ -62,3 +62,35 @@ def workspace(spark: SparkSession) -> str:
 def workspace_path(spark: SparkSession, *parts: str) -> str:
     """A path below the shared work folder."""
     return os.path.join(workspace(spark), *parts)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession | None = None) -> None:
+    """Make this package importable by local Python workers.
+
+    Python workers import the helpers used by pandas UDFs and
+    ``mapInPandas`` by module name.  On a cluster the package is deployed
+    with the job (``--py-files`` or an installed wheel); a local session
+    started from another directory gets a zip of the package added once per
+    application.
+    """
+    spark = spark or SparkSession.getActiveSession()
+    if spark is None:
+        return
+    sc = spark.sparkContext
+    if not sc.master.startswith("local") or sc.applicationId in _SHIPPED:
+        return
+    import zipfile
+
+    root = os.path.dirname(os.path.abspath(__file__))
+    target = os.path.join(tempfile.mkdtemp(prefix="sylva-pkg-"), "sylva.zip")
+    with zipfile.ZipFile(target, "w") as zf:
+        for folder, _, files in os.walk(root):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(root)))
+    sc.addPyFile(target)
+    _SHIPPED.add(sc.applicationId)
