@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sylva.functions.text import combine_text
 from sylva.operators import features, model, reports
+from sylva.operators.dedup import near_duplicate_pairs
 from sylva.plans import cleaning, labelling, review, sampling, training
 from sylva.plans.common import materialise
 
@@ -177,3 +178,8 @@ def corpus_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def seed_model_metadata(spark: SparkSession, tables_dir: str) -> DataFrame:
     return training.train_classifier(spark, tables_dir, sampling.DEFAULT_SEED)
+
+
+def near_duplicate_abstracts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of distinct theses whose abstracts are near copies (5-word shingle Jaccard >= 0.8)."""
+    return near_duplicate_pairs(cleaning.latest_records(spark, tables_dir))
