@@ -52,11 +52,47 @@ def topic_rules(rules: list[Rule]) -> list[Rule]:
     return [r for r in rules if r.match_kind == "regex" and r.list_name in TOPIC_LISTS]
 
 
+REGEX_META = set("\\()[]{}.*+?|^$")
+
+
+def required_literal(pattern: str) -> str:
+    """A literal that every match of ``pattern`` contains ('' when none is certain).
+
+    Reads the literal characters after a leading word boundary up to the
+    first regular-expression construct; a character followed by an
+    optional quantifier is not required.  Patterns with alternation give ''.
+    """
+    if "|" in pattern:
+        return ""
+    body = pattern[2:] if pattern.startswith("\\b") else pattern
+    out = []
+    for i, ch in enumerate(body):
+        if ch in REGEX_META:
+            if ch in "?*{" and out:
+                out.pop()
+            break
+        out.append(ch)
+    return "".join(out)
+
+
+def pattern_matches(text: Column, pattern: str) -> Column:
+    """``text`` contains a match of ``pattern``.
+
+    A plain substring test on the pattern's required literal runs first on
+    Spark's UTF-8 bytes; the regular expression is evaluated only where that
+    literal occurs.
+    """
+    literal = required_literal(pattern)
+    if literal:
+        return text.contains(literal) & text.rlike(pattern)
+    return text.rlike(pattern)
+
+
 def matched_terms(text: Column, rules: list[Rule]) -> Column:
     """Array of the term ids whose pattern occurs in ``text`` (each id once)."""
     if not rules:
         return F.array().cast("array<bigint>")
-    return F.array_compact(F.array(*[F.when(text.rlike(r.pattern), F.lit(r.term_id)) for r in rules]))
+    return F.array_compact(F.array(*[F.when(pattern_matches(text, r.pattern), F.lit(r.term_id)) for r in rules]))
 
 
 def status_column(n_eee: Column, is_geo: Column, is_social: Column, is_general: Column) -> Column:
@@ -101,8 +137,9 @@ def weak_labels(clean: DataFrame, rules: list[Rule], keep: tuple[str, ...] = ())
         *keep,
         combine_text(F.col("title"), F.col("abstract")).alias("combined_text"),
     )
-    matched = with_text.withColumn(
-        "matched", matched_terms(F.lower(F.col("combined_text")), rules).cast("array<bigint>")
+    lowered = with_text.withColumn("_lower", F.lower(F.col("combined_text")))
+    matched = lowered.withColumn("matched", matched_terms(F.col("_lower"), rules).cast("array<bigint>")).drop(
+        "_lower"
     )
     flagged = (
         matched.withColumn("n_eee", hits("eee").cast("int"))

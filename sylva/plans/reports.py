@@ -183,3 +183,41 @@ def seed_model_metadata(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_abstracts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairs of distinct theses whose abstracts are near copies (5-word shingle Jaccard >= 0.8)."""
     return near_duplicate_pairs(cleaning.latest_records(spark, tables_dir))
+
+
+# DuckDB statements of the same results, over views named like the tables.
+
+INSTITUTION_YEAR_ROLLUP_SQL = f"""
+WITH c AS ({cleaning.CLEAN_THESES_SQL})
+SELECT CASE grouping(institution, year, degree)
+         WHEN 0 THEN 'institution_year_degree' WHEN 1 THEN 'institution_year'
+         WHEN 3 THEN 'institution' ELSE 'all' END AS level,
+       institution, year, degree, count(*) AS n
+FROM c GROUP BY ROLLUP (institution, year, degree)
+"""
+
+AUTHOR_NAME_INDEX_SQL = f"""
+WITH l AS ({cleaning.LATEST_RECORDS_SQL})
+SELECT firstname_lastname, institution, count(*) AS n_theses, min(year) AS first_year, max(year) AS last_year
+FROM l WHERE firstname_lastname IS NOT NULL AND firstname_lastname <> ''
+GROUP BY firstname_lastname, institution
+"""
+
+CORPUS_FUNNEL_SQL = f"""
+WITH w AS ({labelling.WEAK_LABEL_CORPUS_SQL}),
+c AS ({review.CURRENT_REVIEW_LABELS_SQL}),
+d AS ({cleaning.CLEAN_DROP_REPORT_SQL}),
+wc AS (SELECT w.category, c.verified_category FROM w LEFT JOIN c USING (rec_id))
+SELECT * FROM (VALUES
+  (1, 'raw_rows', (SELECT sum(raw_rows) FROM d)),
+  (2, 'distinct_records', (SELECT sum(dropped_degree + kept) FROM d)),
+  (3, 'excluded_degree', (SELECT sum(dropped_degree) FROM d)),
+  (4, 'clean_records', (SELECT count(*) FROM wc)),
+  (5, 'weak_positive', (SELECT count(*) FROM wc WHERE category = 'EEE')),
+  (6, 'weak_negative', (SELECT count(*) FROM wc WHERE category = 'other')),
+  (7, 'weak_ambiguous', (SELECT count(*) FROM wc WHERE category IS NULL)),
+  (8, 'reviewed_records', (SELECT count(*) FROM wc WHERE verified_category IS NOT NULL)),
+  (9, 'reviewed_eee', (SELECT count(*) FROM wc WHERE verified_category = 'EEE')),
+  (10, 'reviewed_other', (SELECT count(*) FROM wc WHERE verified_category = 'other'))
+) AS t(stage_order, stage, n)
+"""

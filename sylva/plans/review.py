@@ -126,3 +126,90 @@ def round_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
     weak = labelling.weak_label_corpus(spark, tables_dir)
     rounds = tables.reviews(spark, tables_dir).select("review_round")
     return reviews.round_progress(named_reviews(spark, tables_dir), weak, rounds)
+
+
+# DuckDB statements of the same results, over views named like the tables.
+
+_NAMED_SQL = """
+WITH v AS (
+  SELECT *, CASE lower(regexp_replace(verified_category, '^\\s+|\\s+$', '', 'g'))
+              WHEN 'eee' THEN 'EEE' WHEN 'other' THEN 'other' END AS verdict
+  FROM reviews
+), valid AS (SELECT * FROM v WHERE verdict IS NOT NULL),
+t AS (SELECT DISTINCT ON (rec_id) rec_id, doi, title FROM theses ORDER BY rec_id),
+doi_named AS (
+  SELECT valid.review_id, t.rec_id FROM valid JOIN t
+    ON valid.rec_id IS NULL AND valid.doi IS NOT NULL AND t.doi IS NOT NULL
+   AND lower(regexp_replace(valid.doi, '^\\s+|\\s+$', '', 'g')) = lower(regexp_replace(t.doi, '^\\s+|\\s+$', '', 'g'))
+),
+ids AS (
+  SELECT review_id, rec_id FROM valid WHERE rec_id IS NOT NULL
+  UNION ALL SELECT review_id, rec_id FROM doi_named
+  UNION ALL SELECT valid.review_id, t.rec_id FROM valid JOIN t ON valid.title = t.title
+   WHERE valid.rec_id IS NULL AND valid.review_id NOT IN (SELECT review_id FROM doi_named)
+)
+SELECT ids.rec_id, valid.review_id, valid.verdict, valid.reviewer, valid.review_round, valid.reviewed_at
+FROM ids JOIN valid USING (review_id)
+"""
+
+CURRENT_REVIEW_LABELS_SQL = f"""
+WITH n AS ({_NAMED_SQL})
+SELECT rec_id, arg_max(verdict, (reviewed_at, review_id)) AS verified_category,
+       arg_max(review_id, (reviewed_at, review_id)) AS review_id,
+       max(reviewed_at) AS reviewed_at, count(*) AS n_reviews
+FROM n GROUP BY rec_id
+"""
+
+REVIEW_CONFLICTS_SQL = f"""
+WITH n AS ({_NAMED_SQL})
+SELECT rec_id, count(*) FILTER (WHERE verdict = 'EEE') AS n_eee,
+       count(*) FILTER (WHERE verdict = 'other') AS n_other,
+       list_sort(list_distinct(list(reviewer))) AS reviewers
+FROM n GROUP BY rec_id
+HAVING count(*) FILTER (WHERE verdict = 'EEE') > 0 AND count(*) FILTER (WHERE verdict = 'other') > 0
+"""
+
+REVIEWER_AGREEMENT_SQL = f"""
+WITH n AS ({_NAMED_SQL}),
+p AS (SELECT reviewer, rec_id, arg_max(verdict, (reviewed_at, review_id)) AS v FROM n GROUP BY reviewer, rec_id),
+j AS (
+  SELECT a.reviewer AS reviewer_a, b.reviewer AS reviewer_b, a.v AS va, b.v AS vb
+  FROM p a JOIN p b ON a.rec_id = b.rec_id AND a.reviewer < b.reviewer
+),
+g AS (
+  SELECT reviewer_a, reviewer_b, count(*) AS n_shared, count(*) FILTER (WHERE va = vb) AS n_agree,
+         avg(CASE WHEN va = 'EEE' THEN 1.0 ELSE 0.0 END) AS pa, avg(CASE WHEN vb = 'EEE' THEN 1.0 ELSE 0.0 END) AS pb
+  FROM j GROUP BY reviewer_a, reviewer_b
+)
+SELECT reviewer_a, reviewer_b, n_shared, n_agree, n_agree / n_shared AS agreement,
+       CASE WHEN pa * pb + (1 - pa) * (1 - pb) <> 1
+            THEN (n_agree / n_shared - (pa * pb + (1 - pa) * (1 - pb))) / (1 - (pa * pb + (1 - pa) * (1 - pb))) END AS kappa
+FROM g
+"""
+
+OVERRIDE_LABELS_SQL = f"""
+WITH w AS ({labelling.WEAK_LABEL_CORPUS_SQL}), c AS ({CURRENT_REVIEW_LABELS_SQL})
+SELECT w.rec_id, w.category AS weak_category, c.verified_category,
+       coalesce(c.verified_category, w.category) AS category,
+       CASE WHEN c.verified_category = 'EEE' THEN 'reviewed_positive'
+            WHEN c.verified_category = 'other' THEN 'reviewed_negative' ELSE w.label_status END AS label_status,
+       c.verified_category IS NOT NULL AS reviewed
+FROM w LEFT JOIN c USING (rec_id)
+"""
+
+ROUND_PROGRESS_SQL = f"""
+WITH n AS ({_NAMED_SQL}),
+w AS ({labelling.WEAK_LABEL_CORPUS_SQL}),
+nc AS (SELECT n.* FROM n WHERE rec_id IN (SELECT rec_id FROM w)),
+per AS (SELECT review_round, rec_id, arg_max(verdict, (reviewed_at, review_id)) AS v FROM nc GROUP BY 1, 2),
+r AS (SELECT DISTINCT review_round FROM reviews),
+first AS (SELECT rec_id, min(review_round) AS fr FROM nc GROUP BY rec_id)
+SELECT r.review_round,
+  (SELECT count(*) FROM per WHERE per.review_round = r.review_round) AS n_reviewed,
+  (SELECT count(*) FROM per WHERE per.review_round = r.review_round AND v = 'EEE') AS n_confirmed,
+  (SELECT CASE WHEN count(*) > 0 THEN count(*) FILTER (WHERE v = 'EEE') / count(*) END
+     FROM per WHERE per.review_round = r.review_round) AS confirmed_share,
+  (SELECT count(*) FROM w LEFT JOIN first USING (rec_id)
+    WHERE w.category IS NOT NULL OR first.fr <= r.review_round) AS labelled_total
+FROM r
+"""

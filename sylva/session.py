@@ -28,6 +28,7 @@ def local_session(app_name: str = "sylva", cores: str = "*", shuffle_partitions:
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "16g")
         .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
         .getOrCreate()

@@ -63,3 +63,12 @@ def test_degree_rule(spark):
     df = spark.createDataFrame([(r,) for r in raw], "d string")
     got = [r[0] for r in df.select(text.resolve_degree(F.col("d"))).collect()]
     assert got == ["PhD", "PhD", "PhD", "PhD", "MSc", "MSc", "MSc", "MSc", "MSc", None, None, None, None]
+
+
+def test_rollup_and_author_index_match_sql(spark, tables_dir):
+    from sylva.plans import reports
+
+    con = duck(tables_dir)
+    assert_same(reports.institution_year_rollup(spark, tables_dir), con, reports.INSTITUTION_YEAR_ROLLUP_SQL)
+    assert_same(reports.author_name_index(spark, tables_dir), con, reports.AUTHOR_NAME_INDEX_SQL)
+    assert_same(reports.corpus_funnel(spark, tables_dir), con, reports.CORPUS_FUNNEL_SQL)

@@ -61,30 +61,10 @@ def test_current_verdicts_and_conflicts(spark):
     assert ab.n_shared == 2 and ab.n_agree == 0 and ab.agreement == 0.0
 
 
-CURRENT_REVIEW_LABELS_SQL = """
-WITH v AS (
-  SELECT *, CASE lower(trim(verified_category)) WHEN 'eee' THEN 'EEE' WHEN 'other' THEN 'other' END AS verdict
-  FROM reviews
-), valid AS (SELECT * FROM v WHERE verdict IS NOT NULL),
-t AS (SELECT DISTINCT rec_id, doi, title FROM theses),
-doi_named AS (
-  SELECT valid.review_id, t.rec_id FROM valid JOIN t
-    ON valid.rec_id IS NULL AND valid.doi IS NOT NULL AND t.doi IS NOT NULL
-   AND lower(trim(valid.doi)) = lower(trim(t.doi))
-),
-named AS (
-  SELECT review_id, rec_id FROM valid WHERE rec_id IS NOT NULL
-  UNION ALL SELECT review_id, rec_id FROM doi_named
-  UNION ALL SELECT valid.review_id, t.rec_id FROM valid JOIN t ON valid.title = t.title
-   WHERE valid.rec_id IS NULL AND valid.review_id NOT IN (SELECT review_id FROM doi_named)
-)
-SELECT n.rec_id, arg_max(v.verdict, (v.reviewed_at, v.review_id)) AS verified_category,
-       arg_max(v.review_id, (v.reviewed_at, v.review_id)) AS review_id,
-       max(v.reviewed_at) AS reviewed_at, count(*) AS n_reviews
-FROM named n JOIN valid v USING (review_id)
-GROUP BY n.rec_id
-"""
-
-
-def test_current_review_labels_matches_sql(spark, tables_dir):
-    assert_same(review.current_review_labels(spark, tables_dir), duck(tables_dir), CURRENT_REVIEW_LABELS_SQL)
+def test_review_queries_match_sql(spark, tables_dir):
+    con = duck(tables_dir)
+    assert_same(review.current_review_labels(spark, tables_dir), con, review.CURRENT_REVIEW_LABELS_SQL)
+    assert_same(review.review_conflicts(spark, tables_dir), con, review.REVIEW_CONFLICTS_SQL)
+    assert_same(review.reviewer_agreement(spark, tables_dir), con, review.REVIEWER_AGREEMENT_SQL)
+    assert_same(review.override_labels(spark, tables_dir), con, review.OVERRIDE_LABELS_SQL)
+    assert_same(review.round_progress(spark, tables_dir), con, review.ROUND_PROGRESS_SQL)
