@@ -13,6 +13,7 @@ import datetime as dt
 import hashlib
 import os
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegressionModel
@@ -22,12 +23,13 @@ from pyspark.sql import functions as F
 
 from sylva.functions.text import combine_text
 from sylva.operators import model as ml
+from sylva.operators import sampling as sampler
 from sylva.operators import tuning
 from sylva.plans import cleaning, sampling
 from sylva.plans.common import materialise
 from sylva.session import workspace_path
 
-STORE_FORMAT = "1"
+STORE_FORMAT = "2"
 
 METADATA_SCHEMA = (
     "model_id string, trained_at timestamp, n_train bigint, n_test bigint, n_train_eee bigint, "
@@ -49,16 +51,44 @@ def store_path(spark: SparkSession, tables_dir: str, seed: int, name: str = "see
     return workspace_path(spark, "models", f"{name}-{digest}-s{seed}-v{STORE_FORMAT}")
 
 
+def _stored(spark: SparkSession, path: str, build) -> DataFrame:
+    """Read a table of the model store, building and writing it first when absent."""
+    if not _exists(spark, os.path.join(path, "_SUCCESS")):
+        build().write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def stored_split(spark: SparkSession, tables_dir: str, seed: int = sampling.DEFAULT_SEED) -> DataFrame:
+    """The seed training set with its train/test split, kept in the model store.
+
+    Tuning, evaluation and the final fit all read this one table, so the
+    corpus is labelled and sampled once per store.
+    """
+    path = os.path.join(store_path(spark, tables_dir, seed), "split")
+    return _stored(spark, path, lambda: sampling.split_training_set(spark, tables_dir, seed))
+
+
+def stored_folds(spark: SparkSession, tables_dir: str, seed: int = sampling.DEFAULT_SEED) -> DataFrame:
+    """Train rows of the stored split with their cross-validation fold."""
+    path = os.path.join(store_path(spark, tables_dir, seed), "folds")
+
+    def build():
+        train = stored_split(spark, tables_dir, seed).where(F.col("split") == "train").drop("split")
+        return sampler.stratified_folds(train, "category", sampling.N_FOLDS, seed + 7)
+
+    return _stored(spark, path, build)
+
+
 # ------------------------------------------------------------------ tuning
 
 
 def tune_classifier(spark: SparkSession, tables_dir: str, seed: int = sampling.DEFAULT_SEED) -> DataFrame:
-    """Cross-validated ROC AUC, accuracy, sensitivity and specificity over the penalty x mixture grid."""
+    """Cross-validated ROC AUC, accuracy, sensitivity and specificity over the penalty x mixture grid.
+
+    Computed once per model store and read back afterwards.
+    """
     path = os.path.join(store_path(spark, tables_dir, seed), "tuning")
-    if not _exists(spark, os.path.join(path, "_SUCCESS")):
-        folds = materialise(sampling.train_with_folds(spark, tables_dir, seed))
-        tuning.tune(folds).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return _stored(spark, path, lambda: tuning.tune(stored_folds(spark, tables_dir, seed)))
 
 
 def best_point(spark: SparkSession, tables_dir: str, seed: int = sampling.DEFAULT_SEED) -> tuple[float, float]:
@@ -126,8 +156,7 @@ def train_classifier(spark: SparkSession, tables_dir: str, seed: int = sampling.
     if _exists(spark, os.path.join(meta, "_SUCCESS")):
         return spark.read.parquet(meta)
     penalty, mixture = best_point(spark, tables_dir, seed)
-    split = materialise(sampling.split_training_set(spark, tables_dir, seed))
-    return fit_and_save(spark, split, penalty, mixture, path)
+    return fit_and_save(spark, stored_split(spark, tables_dir, seed), penalty, mixture, path)
 
 
 def saved_model(spark: SparkSession, tables_dir: str, seed: int = sampling.DEFAULT_SEED) -> PipelineModel:
@@ -137,15 +166,22 @@ def saved_model(spark: SparkSession, tables_dir: str, seed: int = sampling.DEFAU
 
 
 def cross_validated_predictions(spark: SparkSession, tables_dir: str, seed: int = sampling.DEFAULT_SEED) -> DataFrame:
-    """Out-of-fold EEE probability of every training row at the chosen grid point."""
+    """Out-of-fold EEE probability of every training row at the chosen grid point.
+
+    The folds' pipelines (features and classifier fitted on the other
+    folds) are independent, so they are fitted concurrently.
+    """
     penalty, mixture = best_point(spark, tables_dir, seed)
-    folds = materialise(sampling.train_with_folds(spark, tables_dir, seed))
+    folds = stored_folds(spark, tables_dir, seed)
     fold_ids = sorted(r.fold for r in folds.select("fold").distinct().collect())
-    parts = []
-    for f in fold_ids:
+
+    def held_out(f: int) -> DataFrame:
         model = ml.fit_classifier(folds.where(F.col("fold") != f), penalty, mixture)
         scored = ml.score(model, folds.where(F.col("fold") == f))
-        parts.append(materialise(scored.select("rec_id", "fold", "category", "prob_eee")))
+        return materialise(scored.select("rec_id", "fold", "category", "prob_eee"))
+
+    with ThreadPoolExecutor(max_workers=max(1, len(fold_ids))) as pool:
+        parts = list(pool.map(held_out, fold_ids))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -73,3 +73,20 @@ def test_parse_exports_job(spark):
     inst = spark.createDataFrame([("Harrowgate", "University of Harrowgate", "ON")], INSTITUTIONS)
     clean = clean_export_records(records, inst).collect()
     assert len(clean) == 1 and clean[0].firstname_lastname == "Ann Roe" and clean[0].degree == "MSc"
+
+
+def test_read_pooled_and_harmonise(spark, scratch):
+    import os
+    import tempfile
+
+    from sylva.sources import csv_files
+
+    folder = tempfile.mkdtemp(dir=scratch)
+    with open(os.path.join(folder, "A-one.csv"), "w") as f:
+        f.write('Title,Category\n"Multi\nline",EEE\n')
+    with open(os.path.join(folder, "B-two.CSV"), "w") as f:
+        f.write("title,prob_EEE,category\nSecond,0.25,other\n")
+    pooled = csv_files.read_pooled(spark, folder)
+    tidy = csv_files.harmonise(pooled, {"title": ["Title", "title"], "category": ["category"], "doi": ["DOI"]})
+    got = sorted((r.title, r.category, r.doi) for r in tidy.collect())
+    assert got == [("Multi\nline", "EEE", None), ("Second", "other", None)]
