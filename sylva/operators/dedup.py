@@ -4,9 +4,9 @@
 2. Exact copies (identical shingle sets) are collapsed to one
    representative before any pairing, so a large group of copies never
    enters the bucket join.
-3. Each representative gets ``bands x rows`` MinHash values computed
-   JVM-side with higher-order functions; each band's values hash to a
-   bucket key.  Representatives sharing a bucket in any band are
+3. Each representative gets ``bands x rows`` MinHash values (a
+   vectorised numpy helper over each shingle set); each band's values hash
+   to a bucket key.  Representatives sharing a bucket in any band are
    candidates.  With 20 bands of 5 rows a pair of similarity 0.9 becomes a
    candidate with probability above 1 - 1e-7, while pairs of similarity
    0.3 rarely do.
@@ -21,41 +21,85 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from sylva.session import materialise, ship_package
 
 BANDS = 20
 ROWS = 5
 SHINGLE = 5
 
 
-def shingle_hashes(text_col: str, size: int = SHINGLE):
-    """Distinct hashes of the ``size``-word shingles of lower-cased, white-space split text."""
+def with_shingle_hashes(docs: DataFrame, text_col: str, out_col: str = "sh", size: int = SHINGLE) -> DataFrame:
+    """Add the distinct hashes of the ``size``-word shingles of lower-cased, white-space split text.
+
+    Shingles are built by zipping the word array with its shifted slices,
+    so no lambda refers back to the word array: Catalyst inlines that
+    expression into every place it is used, and a reference inside a lambda
+    would split the text again for every shingle.  Texts of fewer than
+    ``size`` words get null.
+    """
     words = F.split(F.regexp_replace(F.lower(F.col(text_col)), r"(?U)^\s+|\s+$", ""), r"(?U)\s+")
     n = F.size(words)
-    starts = F.sequence(F.lit(1), n - size + 1)
-    shingles = F.transform(starts, lambda i: F.array_join(F.slice(words, i, size), " "))
-    return F.when(n >= size, F.array_sort(F.array_distinct(F.transform(shingles, lambda s: F.xxhash64(s)))))
+    joined = words
+    for k in range(1, size):
+        joined = F.zip_with(joined, F.slice(words, k + 1, n), lambda a, b: F.concat(a, F.lit(" "), b))
+    first = F.slice(joined, 1, F.greatest(n - size + 1, F.lit(1)))
+    hashes = F.transform(first, lambda s: F.xxhash64(s))
+    return docs.withColumn(out_col, F.when(n >= size, F.array_sort(F.array_distinct(hashes))))
 
 
-def minhash(hashes, n_hashes: int):
-    """``n_hashes`` MinHash values of a hash set (one seeded re-hash per value)."""
-    return F.transform(
-        F.sequence(F.lit(1), F.lit(n_hashes)),
-        lambda k: F.array_min(F.transform(hashes, lambda h: F.xxhash64(h, k))),
-    )
+def _splitmix(x: np.ndarray) -> np.ndarray:
+    """SplitMix64 finaliser on unsigned 64-bit integers (wrapping arithmetic)."""
+    x = x ^ (x >> np.uint64(30))
+    x = x * np.uint64(0xBF58476D1CE4E5B9)
+    x = x ^ (x >> np.uint64(27))
+    x = x * np.uint64(0x94D049BB133111EB)
+    return x ^ (x >> np.uint64(31))
+
+
+def _seeds(n: int) -> np.ndarray:
+    return _splitmix(np.arange(1, n + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+
+
+@F.pandas_udf(T.ArrayType(T.LongType()))
+def _minhash(sets: pd.Series) -> pd.Series:
+    seeds = _seeds(BANDS * ROWS)
+    out = []
+    with np.errstate(over="ignore"):
+        for arr in sets:
+            h = np.asarray(arr, dtype=np.int64).view(np.uint64)
+            mixed = _splitmix(h[:, None] ^ seeds[None, :])
+            out.append(mixed.min(axis=0).view(np.int64))
+    return pd.Series(out)
+
+
+def minhash(hashes):
+    """``BANDS x ROWS`` MinHash values of a hash set: the least of a seeded mix per value.
+
+    Vectorised with numpy over a whole set at a time (Arrow batches of
+    rows), a few microseconds per set.
+    """
+    ship_package()
+    return _minhash(hashes)
 
 
 def near_duplicate_pairs(
     docs: DataFrame, id_col: str = "rec_id", text_col: str = "abstract", threshold: float = 0.8
 ) -> DataFrame:
     """Pairs of distinct records whose shingle sets have Jaccard similarity >= ``threshold``."""
-    sets = docs.select(id_col, shingle_hashes(text_col).alias("sh")).where(F.col("sh").isNotNull())
-    sets = sets.withColumn("gid", F.xxhash64("sh"))
+    sets = with_shingle_hashes(docs.select(id_col, text_col), text_col).select(id_col, "sh")
+    # the shingle sets feed the copy groups and both member joins: computed once
+    sets = materialise(sets.where(F.col("sh").isNotNull()).withColumn("gid", F.xxhash64("sh")))
     members = sets.select("gid", F.col(id_col).alias("member"))
     # one shingle set per copy group; partial aggregation keeps a hot group cheap
     groups = sets.groupBy("gid").agg(F.first("sh").alias("sh"))
-    sig = groups.select("gid", "sh", minhash(F.col("sh"), BANDS * ROWS).alias("mh"))
+    # signatures feed four branches below; computing them once matters
+    sig = materialise(groups.select("gid", "sh", minhash(F.col("sh")).alias("mh")))
     band_keys = F.transform(
         F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda b: F.xxhash64(F.slice(F.col("mh"), b * ROWS + 1, ROWS))
     )

@@ -1,19 +1,7 @@
-"""Shared plumbing for the jobs: materialising reused intermediates."""
+"""Shared plumbing for the jobs."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from sylva.session import materialise
 
-from sylva.session import workspace
-
-
-def materialise(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and cut its lineage.
-
-    Used for intermediates that several later stages read (for example the
-    weakly labelled corpus, whose regular expressions are the costly part),
-    so that they are computed once, survive executor loss and keep later
-    plans short.
-    """
-    workspace(df.sparkSession)
-    return df.checkpoint(eager=True)
+__all__ = ["materialise"]

@@ -60,6 +60,16 @@ def workspace(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+def materialise(df):
+    """Write ``df`` to the shared checkpoint folder and cut its lineage.
+
+    Used for intermediates that several later stages read, so that they are
+    computed once, survive executor loss and keep later plans short.
+    """
+    workspace(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def workspace_path(spark: SparkSession, *parts: str) -> str:
     """A path below the shared work folder."""
     return os.path.join(workspace(spark), *parts)
