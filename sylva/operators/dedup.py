@@ -17,6 +17,8 @@
    pairs with every member of a similar group, and members of one copy
    group pair with each other (similarity 1).  That expansion is the
    requested output itself and grows with the square of a copy group.
+6. Clusters instead join each record to the connected component of its
+   group in the graph of similar groups: output linear in the records.
 """
 
 from __future__ import annotations
@@ -27,6 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sylva.operators.components import connected_components
 from sylva.session import materialise, ship_package
 
 BANDS = 20
@@ -88,17 +91,23 @@ def minhash(hashes):
     return _minhash(hashes)
 
 
-def near_duplicate_pairs(
+def similar_groups(
     docs: DataFrame, id_col: str = "rec_id", text_col: str = "abstract", threshold: float = 0.8
-) -> DataFrame:
-    """Pairs of distinct records whose shingle sets have Jaccard similarity >= ``threshold``."""
+) -> tuple[DataFrame, DataFrame]:
+    """Copy groups and the pairs of groups whose shingle sets are near copies.
+
+    Returns ``members`` (``gid``, ``member``): every record with at least
+    ``SHINGLE`` words and the id of its copy group, and ``similar`` (``ga``,
+    ``gb``, ``jaccard``): pairs of distinct groups, ``ga < gb``, with exact
+    Jaccard similarity from ``threshold`` upwards.
+    """
     sets = with_shingle_hashes(docs.select(id_col, text_col), text_col).select(id_col, "sh")
-    # the shingle sets feed the copy groups and both member joins: computed once
+    # the shingle sets feed the copy groups and the member table: computed once
     sets = materialise(sets.where(F.col("sh").isNotNull()).withColumn("gid", F.xxhash64("sh")))
     members = sets.select("gid", F.col(id_col).alias("member"))
     # one shingle set per copy group; partial aggregation keeps a hot group cheap
     groups = sets.groupBy("gid").agg(F.first("sh").alias("sh"))
-    # signatures feed four branches below; computing them once matters
+    # signatures feed three branches below; computing them once matters
     sig = materialise(groups.select("gid", "sh", minhash(F.col("sh")).alias("mh")))
     band_keys = F.transform(
         F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda b: F.xxhash64(F.slice(F.col("mh"), b * ROWS + 1, ROWS))
@@ -116,6 +125,14 @@ def near_duplicate_pairs(
         .where(F.col("jaccard") >= threshold)
         .select("ga", "gb", "jaccard")
     )
+    return members, similar
+
+
+def near_duplicate_pairs(
+    docs: DataFrame, id_col: str = "rec_id", text_col: str = "abstract", threshold: float = 0.8
+) -> DataFrame:
+    """Pairs of distinct records whose shingle sets have Jaccard similarity >= ``threshold``."""
+    members, similar = similar_groups(docs, id_col, text_col, threshold)
     across = (
         similar.join(members.withColumnRenamed("gid", "ga").withColumnRenamed("member", "x"), on="ga")
         .join(members.withColumnRenamed("gid", "gb").withColumnRenamed("member", "y"), on="gb")
@@ -131,3 +148,33 @@ def near_duplicate_pairs(
     return pairs.select(
         F.least("x", "y").alias(f"{id_col}_a"), F.greatest("x", "y").alias(f"{id_col}_b"), "jaccard"
     ).where(F.col(f"{id_col}_a") != F.col(f"{id_col}_b"))
+
+
+def near_duplicate_clusters(
+    docs: DataFrame, id_col: str = "rec_id", text_col: str = "abstract", threshold: float = 0.8
+) -> DataFrame:
+    """Every record that is a near copy of another, with its cluster.
+
+    Clusters are the connected components of the near-copy relation: exact
+    copies share a group, and groups with Jaccard similarity >= ``threshold``
+    are linked.  ``cluster_id`` is the least record id of the cluster and
+    ``cluster_size`` its number of records.  The output has one row per
+    record, so a large group of copies costs no more than its rows.
+    """
+    members, similar = similar_groups(docs, id_col, text_col, threshold)
+    # per copy group: least member and size (partial aggregation absorbs a hot group)
+    group_stats = materialise(members.groupBy("gid").agg(F.min("member").alias("least"), F.count("*").alias("n")))
+    linked = connected_components(similar, "ga", "gb").select(F.col("node").alias("gid"), "component")
+    # one row per group from here on, so no key is hot
+    per_group = group_stats.join(linked, on="gid", how="left").withColumn(
+        "component", F.coalesce("component", "gid")
+    )
+    clusters = per_group.groupBy("component").agg(
+        F.min("least").alias("cluster_id"), F.sum("n").alias("cluster_size")
+    )
+    group_cluster = (
+        per_group.join(clusters, on="component").where(F.col("cluster_size") > 1).select("gid", "cluster_id", "cluster_size")
+    )
+    return members.join(group_cluster, on="gid").select(
+        F.col("member").alias(id_col), "cluster_id", F.col("cluster_size").cast("bigint")
+    )

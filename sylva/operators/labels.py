@@ -21,17 +21,6 @@ TOTAL_SENTINEL = -1
 
 TOPIC_LISTS = ("eee", "geology", "social", "general")
 
-# Provisional label of each status: EEE for clean positives, other for the
-# three kinds of negatives, no category for ambiguous records.
-STATUS_CATEGORY = {
-    "positive_eee": "EEE",
-    "negative_general": "other",
-    "negative_near": "other",
-    "negative_clear": "other",
-    "ambiguous": None,
-}
-
-
 @dataclass(frozen=True)
 class Rule:
     term_id: int

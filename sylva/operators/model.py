@@ -56,10 +56,6 @@ def fit_classifier(train: DataFrame, penalty: float, mixture: float, text_col: s
     return PipelineModel([*stages, lr])
 
 
-def probability_of_eee(scored: DataFrame) -> Column:
-    return vector_to_array(scored["probability"]).getItem(1)
-
-
 def score(model: PipelineModel, docs: DataFrame) -> DataFrame:
     """Add ``prob_eee`` and drop the model's working columns."""
     out = model.transform(docs)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sylva.functions.text import combine_text
 from sylva.operators import features, model, reports
+from sylva.operators.dedup import near_duplicate_clusters as cluster_near_duplicates
 from sylva.operators.dedup import near_duplicate_pairs
 from sylva.plans import cleaning, labelling, review, sampling, training
 from sylva.plans.common import materialise
@@ -185,6 +186,16 @@ def near_duplicate_abstracts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return near_duplicate_pairs(cleaning.latest_records(spark, tables_dir))
 
 
+def near_duplicate_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clusters of theses whose abstracts are near copies, one row per thesis in a cluster.
+
+    Same similarity as the pair list, but linked transitively and reported
+    per record (``rec_id``, ``cluster_id`` = least member, ``cluster_size``),
+    so a widely copied abstract gives rows in proportion to its copies.
+    """
+    return cluster_near_duplicates(cleaning.latest_records(spark, tables_dir))
+
+
 # DuckDB statements of the same results, over views named like the tables.
 
 INSTITUTION_YEAR_ROLLUP_SQL = f"""

@@ -52,7 +52,7 @@ def reviewed_training(
     Carries the text columns needed for training.  With ``max_round`` only
     reviews of rounds up to it count.
     """
-    seed_set = materialise(sampling.seed_training_set(spark, tables_dir, seed))
+    seed_set = training.stored_split(spark, tables_dir, seed).drop("split")
     revs = tables.reviews(spark, tables_dir)
     if max_round is not None:
         revs = revs.where(F.col("review_round") <= max_round)

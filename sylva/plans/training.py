@@ -25,6 +25,7 @@ from sylva.functions.text import combine_text
 from sylva.operators import model as ml
 from sylva.operators import sampling as sampler
 from sylva.operators import tuning
+from sylva.operators.reports import class_summary
 from sylva.plans import cleaning, sampling
 from sylva.plans.common import materialise
 from sylva.session import workspace_path
@@ -159,10 +160,21 @@ def train_classifier(spark: SparkSession, tables_dir: str, seed: int = sampling.
     return fit_and_save(spark, stored_split(spark, tables_dir, seed), penalty, mixture, path)
 
 
+_LOADED: dict[tuple[str, str], PipelineModel] = {}
+
+
 def saved_model(spark: SparkSession, tables_dir: str, seed: int = sampling.DEFAULT_SEED) -> PipelineModel:
-    """The saved classifier, training it first when the store has none."""
-    train_classifier(spark, tables_dir, seed)
-    return PipelineModel.load(os.path.join(store_path(spark, tables_dir, seed), "pipeline"))
+    """The saved classifier, training it first when the store has none.
+
+    A loaded model is kept for the rest of the application, so jobs that
+    score with it load it once.
+    """
+    path = os.path.join(store_path(spark, tables_dir, seed), "pipeline")
+    key = (spark.sparkContext.applicationId, path)
+    if key not in _LOADED:
+        train_classifier(spark, tables_dir, seed)
+        _LOADED[key] = PipelineModel.load(path)
+    return _LOADED[key]
 
 
 def cross_validated_predictions(spark: SparkSession, tables_dir: str, seed: int = sampling.DEFAULT_SEED) -> DataFrame:
@@ -234,8 +246,6 @@ def scored_corpus(spark: SparkSession, tables_dir: str, seed: int = sampling.DEF
 
 def write_score_corpus(spark: SparkSession, tables_dir: str, out_dir: str, seed: int = sampling.DEFAULT_SEED) -> DataFrame:
     """Batch job: write classified records per institution; return EEE/other counts."""
-    from sylva.operators.reports import class_summary
-
     scored = scored_corpus(spark, tables_dir, seed)
     scored.write.mode("overwrite").partitionBy("institution").parquet(out_dir)
     return class_summary(scored)

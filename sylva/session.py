@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -93,8 +94,6 @@ def ship_package(spark: SparkSession | None = None) -> None:
     sc = spark.sparkContext
     if not sc.master.startswith("local") or sc.applicationId in _SHIPPED:
         return
-    import zipfile
-
     root = os.path.dirname(os.path.abspath(__file__))
     target = os.path.join(tempfile.mkdtemp(prefix="sylva-pkg-"), "sylva.zip")
     with zipfile.ZipFile(target, "w") as zf:

@@ -115,3 +115,53 @@ def test_near_duplicates_match_brute_force(spark):
     for pair, j in got.items():
         assert abs(exact[pair] - j) < 1e-12
     assert (1, 3) in got and got[(1, 3)] == 1.0
+
+
+def test_near_duplicate_clusters_match_union_find(spark):
+    base = [f"w{i}" for i in range(200)]
+    step1 = list(base)
+    step1[100] = "changed"
+    step2 = list(step1)
+    step2[50] = "again"
+    other = [f"v{i}" for i in range(200)]
+    rows = [
+        (1, " ".join(base)),
+        (2, " ".join(step1)),
+        (3, " ".join(base).upper()),
+        (4, " ".join(reversed(base))),
+        (5, "too short text"),
+        (6, None),
+        (7, " ".join(step2)),
+        (8, " ".join(other)),
+        (9, "  ".join(other)),
+        (10, " ".join(other[:100] + base[:100])),
+    ]
+    docs = spark.createDataFrame(rows, "rec_id long, abstract string")
+    got = {r.rec_id: (r.cluster_id, r.cluster_size) for r in dedup.near_duplicate_clusters(docs).collect()}
+
+    def sh(t):
+        w = t.lower().split()
+        return {" ".join(w[i : i + 5]) for i in range(len(w) - 4)}
+
+    sets = {rid: sh(t) for rid, t in rows if t and len(t.split()) >= 5}
+    parent = {r: r for r in sets}
+
+    def find(x):
+        while parent[x] != x:
+            x = parent[x]
+        return x
+
+    ids = sorted(sets)
+    for i, a in enumerate(ids):
+        for b in ids[i + 1 :]:
+            j = len(sets[a] & sets[b]) / len(sets[a] | sets[b])
+            # the test texts are either near copies or far apart
+            assert j >= 0.9 or j < 0.5
+            if j >= 0.9:
+                parent[find(a)] = find(b)
+    comps = {}
+    for r in ids:
+        comps.setdefault(find(r), []).append(r)
+    expected = {r: (min(c), len(c)) for c in comps.values() if len(c) > 1 for r in c}
+    assert got == expected
+    assert got[7] == (1, 4) and got[9] == (8, 2)
