@@ -99,10 +99,15 @@ def review_queues(spark: SparkSession, tables_dir: str, seed: int = sampling.DEF
 
 
 def write_review_queues(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
-    """Batch job: one review file (CSV, header) per queue."""
+    """Batch job: one review folder (CSV, header) per queue.
+
+    The queues are range-partitioned by their sort, so the part files of a
+    folder, read in name order, list the queue in review order; writing
+    them in parallel keeps a large queue off a single task.
+    """
     queues = materialise(review_queues(spark, tables_dir))
     for q in ("confident", "uncertain"):
-        queues.where(F.col("queue") == q).coalesce(1).write.mode("overwrite").option("header", True).csv(
+        queues.where(F.col("queue") == q).write.mode("overwrite").option("header", True).csv(
             f"{out_dir.rstrip('/')}/{q}"
         )
 

@@ -1,8 +1,11 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
+import os
 
 from compare import assert_same, duck
+from pyspark.sql import functions as F
 
 from sylva.operators import reviews
 from sylva.plans import review
@@ -68,3 +71,19 @@ def test_review_queries_match_sql(spark, tables_dir):
     assert_same(review.reviewer_agreement(spark, tables_dir), con, review.REVIEWER_AGREEMENT_SQL)
     assert_same(review.override_labels(spark, tables_dir), con, review.OVERRIDE_LABELS_SQL)
     assert_same(review.round_progress(spark, tables_dir), con, review.ROUND_PROGRESS_SQL)
+
+
+def test_review_queue_files_keep_review_order(spark, data_root, scratch):
+    tables = os.path.join(data_root, "sf0.001")
+    out = os.path.join(scratch, "queues")
+    review.write_review_queues(spark, tables, out)
+    expected = review.review_queues(spark, tables)
+    for q in ("confident", "uncertain"):
+        files = sorted(glob.glob(os.path.join(out, q, "part-*.csv")))
+        got = []
+        for f in files:
+            # a multi-line read keeps a file in one partition, in file order
+            part = spark.read.option("header", True).option("multiLine", True).option("escape", "\\").csv(f)
+            got += [int(r.rec_id) for r in part.select("rec_id").collect()]
+        want = [r.rec_id for r in expected.where(F.col("queue") == q).select("rec_id").collect()]
+        assert got == want
