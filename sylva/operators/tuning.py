@@ -53,36 +53,57 @@ def _spectral_sq(x: np.ndarray, iters: int = 30) -> float:
     return float(s)
 
 
-def fit_path(x: np.ndarray, y: np.ndarray, penalties: list[float], mixture: float, max_iter: int = MAX_ITER):
-    """Coefficients and intercepts along ``penalties`` (any order), warm-started from the largest."""
+def fit_paths(x: np.ndarray, y: np.ndarray, penalties: list[float], mixtures: list[float], max_iter: int = MAX_ITER):
+    """Coefficients and intercepts of every (penalty, mixture) pair, warm-started along each mixture's path.
+
+    All mixtures advance together: the coefficients are one column per
+    mixture, so each step is a matrix-matrix product that reads ``x`` once
+    instead of once per mixture.  A column stops moving when it converges,
+    exactly as a separate fit of that mixture would stop.
+    """
     n, p = x.shape
+    mix = np.asarray(mixtures, dtype=float)
+    k = mix.size
     lip0 = 0.25 * _spectral_sq(x) / max(n, 1)
     # a contiguous transpose makes the gradient's x.T @ g about 3x faster
     xt = np.ascontiguousarray(x.T)
-    w, b = np.zeros(p), 0.0
+    yc = y.reshape(-1, 1)
+    w, b = np.zeros((p, k)), np.zeros(k)
     out = {}
     for lam in sorted(penalties, reverse=True):
-        ridge, lasso = lam * (1.0 - mixture), lam * mixture
+        ridge, lasso = lam * (1.0 - mix), lam * mix
         step = 1.0 / (lip0 + ridge)
-        zw, zb, t = w.copy(), b, 1.0
+        zw, zb, t = w.copy(), b.copy(), 1.0
+        act = np.arange(k)
         for _ in range(max_iter):
-            g = _sigmoid(x @ zw + zb) - y
-            gw = xt @ g / n + ridge * zw
-            gb = g.mean()
-            nw = zw - step * gw
-            nw = np.sign(nw) * np.maximum(np.abs(nw) - step * lasso, 0.0)
-            nb = zb - step * gb
-            nt = (1.0 + np.sqrt(1.0 + 4.0 * t * t)) / 2.0
-            delta = np.max(np.abs(nw - w)) if p else 0.0
-            zw = nw + ((t - 1.0) / nt) * (nw - w)
-            zb = nb + ((t - 1.0) / nt) * (nb - b)
-            w, b, t = nw, nb, nt
-            if delta < 1e-6 * (1.0 + np.max(np.abs(w))):
+            if act.size == 0:
                 break
-        out[lam] = (w.copy(), b)
+            zwa, zba = zw[:, act], zb[act]
+            g = _sigmoid(x @ zwa + zba) - yc
+            gw = xt @ g / n + ridge[act] * zwa
+            gb = g.mean(axis=0)
+            nw = zwa - step[act] * gw
+            nw = np.sign(nw) * np.maximum(np.abs(nw) - step[act] * lasso[act], 0.0)
+            nb = zba - step[act] * gb
+            nt = (1.0 + np.sqrt(1.0 + 4.0 * t * t)) / 2.0
+            wa, ba = w[:, act], b[act]
+            delta = np.max(np.abs(nw - wa), axis=0) if p else np.zeros(act.size)
+            zw[:, act] = nw + ((t - 1.0) / nt) * (nw - wa)
+            zb[act] = nb + ((t - 1.0) / nt) * (nb - ba)
+            w[:, act], b[act], t = nw, nb, nt
+            size = np.max(np.abs(nw), axis=0) if p else np.zeros(act.size)
+            act = act[delta >= 1e-6 * (1.0 + size)]
+        for j, m in enumerate(mixtures):
+            out[(lam, m)] = (w[:, j].copy(), float(b[j]))
     return out
 
 
+def fit_path(x: np.ndarray, y: np.ndarray, penalties: list[float], mixture: float, max_iter: int = MAX_ITER):
+    """Coefficients and intercepts along ``penalties`` (any order) of one mixture."""
+    path = fit_paths(x, y, penalties, [mixture], max_iter)
+    return {lam: path[(lam, mixture)] for lam in penalties}
+
+
 def auc(prob: np.ndarray, y: np.ndarray) -> float | None:
     """ROC AUC with ties counted as one half."""
     pos, neg = y == 1, y == 0
@@ -107,11 +128,12 @@ def _fold_metrics(grid: list[tuple[float, float]]):
         yt = tr["label"].to_numpy(dtype=float)
         yv = va["label"].to_numpy(dtype=float)
         rows = []
+        paths = fit_paths(xt, yt, penalties, mixtures)
         for m in mixtures:
-            path = fit_path(xt, yt, penalties, m)
-            for lam, (w, b) in path.items():
+            for lam in penalties:
                 if (lam, m) not in index:
                     continue
+                w, b = paths[(lam, m)]
                 prob = _sigmoid(xv @ w + b)
                 pred = prob > 0.5
                 tp = float(np.sum(pred & (yv == 1)))

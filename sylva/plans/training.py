@@ -124,11 +124,20 @@ def fit_and_save(
     """
     train = split.where(F.col("split") == "train")
     test = split.where(F.col("split") == "test")
-    eval_model = ml.fit_classifier(train, penalty, mixture)
-    metrics = _evaluate(eval_model, test)
+
+    def evaluated() -> dict:
+        return _evaluate(ml.fit_classifier(train, penalty, mixture), test)
+
+    def saved() -> PipelineModel:
+        model = ml.fit_classifier(split, penalty, mixture)
+        model.write().overwrite().save(os.path.join(path, "pipeline"))
+        return model
+
+    # the held-out evaluation and the final refit are independent Spark jobs
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        metrics_job, final_job = pool.submit(evaluated), pool.submit(saved)
+        metrics, final = metrics_job.result(), final_job.result()
     counts = {(r.split, r.category): r["count"] for r in split.groupBy("split", "category").count().collect()}
-    final = ml.fit_classifier(split, penalty, mixture)
-    final.write().overwrite().save(os.path.join(path, "pipeline"))
     vocab = next(s for s in final.stages if isinstance(s, CountVectorizerModel)).vocabulary
     row = {
         "model_id": uuid.uuid4().hex,
