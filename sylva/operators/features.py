@@ -152,9 +152,17 @@ def fit_feature_stages(
     stop_words = english_stop_words() if stop_words is None else stop_words
     tok = token_stages(text_col, stop_words)
     tokens = token_rows(train, text_col, stop_words, id_col)
-    vocab = vocabulary(tokens, min_times, max_tokens)
-    dfreq = document_frequency(tokens, vocab, id_col)
-    rows = vocab.join(dfreq, on="term", how="left").orderBy("rank").collect()
+    # occurrences and documents per term in one aggregation (a token row is
+    # one (document, term) pair), then the same bounded top-k as ``vocabulary``
+    stats = tokens.groupBy("term").agg(
+        F.sum("n").cast("bigint").alias("n_occurrences"), F.count(F.lit(1)).cast("bigint").alias("df")
+    )
+    rows = (
+        stats.where(F.col("n_occurrences") >= min_times)
+        .orderBy(F.col("n_occurrences").desc(), F.col("term").asc())
+        .limit(max_tokens)
+        .collect()
+    )
     terms = [r.term for r in rows]
     n_docs = train.count()
     idf = [math.log(1.0 + n_docs / r.df) for r in rows]

@@ -59,6 +59,24 @@ def test_tfidf_and_standardise_match_brute_force(spark):
         assert abs(stats[t][0] - col.mean()) < 1e-12 and abs(stats[t][1] - col.std(ddof=1)) < 1e-12
 
 
+def test_fitted_stages_match_relational_vocabulary(spark):
+    from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
+
+    stops = features.english_stop_words()
+    # the fitted stages read combined text, which is never null
+    docs = _docs(spark).fillna({"combined_text": ""})
+    stages, terms = features.fit_feature_stages(docs, min_times=2, max_tokens=3)
+    assert terms == ["species", "forest", "habitat"]
+    cv = next(s for s in stages if isinstance(s, CountVectorizerModel))
+    assert cv.vocabulary == terms
+    idf = next(s for s in stages if isinstance(s, ElementwiseProduct)).getScalingVec().toArray()
+    counts = [_brute_tokens(t, set(stops)) for _, t in docs.collect()]
+    n_docs = len(counts)
+    for t, got in zip(terms, idf):
+        df = sum(1 for c in counts if c[t])
+        assert abs(got - math.log(1 + n_docs / df)) < 1e-12
+
+
 def test_roc_auc_matches_rank_formula(spark):
     rng = np.random.default_rng(3)
     prob = np.round(rng.random(300), 2)
