@@ -3,8 +3,9 @@
 Spark fits the feature steps of every fold on that fold's training rows
 and ships each fold's (bounded) training and held-out feature rows to one
 task with ``applyInPandas``.  The task fits the whole penalty path of every
-mixture with warm starts, largest penalty first, using accelerated
-proximal gradient steps on the same objective MLlib minimises,
+mixture with warm starts, largest penalty first, all mixtures advancing
+together as one coefficient matrix, using accelerated proximal gradient
+steps on the same objective MLlib minimises,
 
     mean log-loss + penalty * ((1 - mixture) / 2 * |w|^2 + mixture * |w|_1),
 
