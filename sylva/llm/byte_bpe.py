@@ -151,7 +151,8 @@ def encoder(model: bytes) -> Callable[[Column], Column]:
     def encode(texts: pd.Series) -> pd.Series:
         return pd.Series(list(_tokenizer(model).encode(text or "" for text in texts)), dtype=object)
 
-    return encode
+    # Spark repeats a deterministic function for every use of its result
+    return encode.asNondeterministic()
 
 
 def decoder(model: bytes) -> Callable[[Column], Column]:
