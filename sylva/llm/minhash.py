@@ -12,10 +12,11 @@
 4. Each node is compared on full sets with one other node that shares a band
    with it: the one with the most company.  This links a family of copies
    without comparing all its members with each other.
-5. What remains are buckets that hold nodes of more than one group.  Their
-   nodes outside the bucket's main group are compared with the others, in
-   blocks of bounded size: signatures first, then full sets.  No pair that
-   could join two groups is left out.
+5. Nodes that did not match their centre are compared with all others of
+   the same centre, and in every bucket that still holds nodes of more than
+   one group, those outside its main group are compared with the others.
+   Both happen in blocks of bounded size: signatures first, then full sets.
+   No pair that could join two groups is left out.
 6. Linked nodes form connected components.
 """
 
@@ -27,7 +28,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sylva.llm.words import hash_words, mix, seeds, utf8_texts
@@ -38,8 +39,9 @@ from sylva.sources.tables import table_path
 ROWS = 8
 #: Bound on the probability that a pair at the threshold shares no band.
 MISS = 1e-6
-#: Nodes of a bucket are compared in blocks of about this many.
-BLOCK = 512
+#: Nodes are compared in blocks of about this many, or of this many bytes of shingles.
+BLOCK = 256
+BLOCK_BYTES = 8 << 20
 #: Signatures may fall short of the threshold by this many standard deviations before a pair is ruled out.
 SLACK = 5.0
 
@@ -91,47 +93,66 @@ def _pack_sets(batches: Iterable[pa.RecordBatch], shingle: int) -> Iterator[pa.R
 
 def _confirm(batches: Iterable[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
     """Keep the pairs whose full sets reach the threshold."""
-    share = round(threshold * 100)
     for batch in batches:
-        keep = []
-        for a, b in zip(batch.column("set_u"), batch.column("set_v")):
-            a, b = np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64)
-            both = np.intersect1d(a, b, assume_unique=True).size if 100 * min(len(a), len(b)) >= share * max(len(a), len(b)) else 0
-            keep.append(100 * both >= share * (len(a) + len(b) - both))
-        yield batch.select(["u", "v"]).filter(pa.array(keep))
+        sets = zip(batch.column("set_u").to_pylist(), batch.column("set_v").to_pylist())
+        keep = [_reaches(a, b, threshold) for a, b in sets]
+        yield batch.select(["u", "v"]).filter(pa.array(keep, pa.bool_()))
 
 
-def _similar_in_blocks(batches: Iterable[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
-    """Pairs of nodes of different groups, from two blocks of one bucket, whose signatures allow the threshold.
+def _reaches(a: bytes, b: bytes, threshold: float) -> bool:
+    """Whether two packed shingle sets reach the threshold, in whole hundredths."""
+    share, total = round(threshold * 100), (len(a) + len(b)) // 8
+    if 100 * min(len(a), len(b)) < share * max(len(a), len(b)):
+        return False
+    both = np.intersect1d(np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64), assume_unique=True).size
+    return 100 * both >= share * (total - both)
 
-    A pair that shares several bands is reported for the first of them only.
+
+def _compare_blocks(batches: Iterable[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
+    """Pairs of nodes of different groups from two blocks.
+
+    Blocks of one centre bring their shingles and give confirmed pairs.
+    Blocks of a bucket (``band`` not null) give pairs of different centres
+    whose signatures allow the threshold, each for its first shared band only.
     """
     for batch in batches:
         pairs = []
         for row in range(batch.num_rows):
-            left, right = (batch.column(side)[row].values for side in ("left", "right"))
             band = batch.column("band")[row].as_py()
-            (u, group_u, _, bands_u), (v, group_v, stray_v, bands_v) = (_columns(x) for x in (left, right))
-            values = bands_v.shape[1] * ROWS
+            left, right = (dict(zip(NODE, batch.column(side)[row].values.flatten())) for side in ("left", "right"))
+            bands = [side["bands"].flatten().to_numpy().reshape(len(side["node"]), -1) for side in (left, right)]
+            u, group_u, centre_u = (left[c].to_numpy() for c in ("node", "group", "centre"))
+            v, group_v, centre_v = (right[c].to_numpy() for c in ("node", "group", "centre"))
+            stray_v = right["stray"].to_numpy(zero_copy_only=False)
+            values = bands[1].shape[1] * ROWS
             least = values * (threshold - SLACK * math.sqrt(threshold * (1 - threshold) / values))
-            bytes_v = bands_v.view(np.uint8)
             for i in range(len(u)):
-                near = np.flatnonzero((group_v != group_u[i]) & (~stray_v | (u[i] < v)))
-                near = near[(bytes_v[near] == bands_u[i].view(np.uint8)).sum(axis=1) >= least]
-                near = near[(bands_v[near] == bands_u[i]).argmax(axis=1) == band]
-                pairs += [(u[i], x) for x in v[near]]
-        u, v = zip(*pairs) if pairs else ((), ())
-        yield pa.RecordBatch.from_arrays([pa.array(u, pa.int64()), pa.array(v, pa.int64())], ["u", "v"])
-
-
-def _columns(nodes: pa.StructArray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    node, group, stray, bands = nodes.flatten()
-    return (
-        node.to_numpy(),
-        group.to_numpy(),
-        stray.to_numpy(zero_copy_only=False),
-        bands.flatten().to_numpy().reshape(len(nodes), -1),
+                near = (group_v != group_u[i]) & (~stray_v | (u[i] < v))
+                near = np.flatnonzero(near if band is None else near & (centre_v != centre_u[i]))
+                near = near[(bands[1][near].view(np.uint8) == bands[0][i].view(np.uint8)).sum(axis=1) >= least]
+                if band is None:
+                    own = left["shingles"][i].as_py()
+                    near = [j for j in near if _reaches(own, right["shingles"][int(j)].as_py(), threshold)]
+                else:
+                    near = near[(bands[1][near] == bands[0][i]).argmax(axis=1) == band]
+                pairs += [(u[i], v[j]) for j in near]
+        columns = zip(*pairs) if pairs else ((), ())
+        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["u", "v"])
+
+
+NODE = ["node", "group", "centre", "stray", "bands", "shingles"]
+
+
+def _paired_blocks(nodes: DataFrame, keys: list[str], blocks: Column) -> DataFrame:
+    """Blocks of stray nodes beside all blocks that share their ``keys``, as columns ``band``, ``left`` and ``right``."""
+    packed = materialise(
+        nodes.withColumn("block", F.pmod(F.xxhash64("node"), blocks))
+        .groupBy(*keys, "block", "stray")
+        .agg(F.collect_list(F.struct(*NODE)).alias("members"))
     )
+    left = packed.where("stray").select(*keys, F.col("members").alias("left"))
+    both = left.join(packed.select(*keys, F.col("members").alias("right")), keys)
+    return both.select(F.col("band") if "band" in keys else F.lit(None).cast("int").alias("band"), "left", "right")
 
 
 def near_duplicates(
@@ -184,22 +205,27 @@ def near_duplicates(
     for _ in range(2):
         onward = links.toDF("group", "next")
         groups = groups.join(onward, "group", "left").select("node", F.coalesce("next", "group").alias("group"))
-    placed = buckets.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
-    main = (
-        placed.groupBy("band", "key", "group").agg(F.count("*").alias("members"))
-        .groupBy("band", "key").agg(F.max_by("group", "members").alias("main"), F.count("*").alias("groups"))
-        .where("groups > 1")
+    compare = partial(_compare_blocks, threshold=threshold)
+    placed = nearest.toDF("node", "centre").join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
+    placed = materialise(placed.join(nodes, "node"))
+
+    stray = F.col("group") == F.col("node")
+    family = placed.join(sets_of, "node").where("node != centre").withColumn("stray", stray)
+    sizes = family.groupBy("centre").agg(
+        F.count("*").alias("n"), F.sum(F.octet_length("shingles")).alias("bytes"), F.max("stray").alias("apart")
     )
-    blocks = materialise(
-        placed.join(main, ["band", "key"]).join(nodes, "node")
-        .withColumn("stray", F.col("group") != F.col("main"))
-        .withColumn("block", F.pmod(F.xxhash64("node"), F.ceil(F.col("size") / BLOCK)))
-        .groupBy("band", "key", "block", "stray")
-        .agg(F.collect_list(F.struct("node", "group", "stray", "bands")).alias("members"))
+    family = family.join(sizes.where("apart and n > 1").withColumnRenamed("centre", "shared"), F.col("centre") == F.col("shared"))
+    count = F.greatest(F.ceil(F.col("n") / BLOCK), F.ceil(F.col("bytes") / BLOCK_BYTES))
+    links = links.unionByName(materialise(_paired_blocks(family, ["shared"], count).mapInArrow(compare, "u long, v long")))
+
+    grouped = buckets.join(placed, "node")
+    main = (
+        grouped.groupBy("band", "key", "group").agg(F.count("*").alias("members"), F.min("centre").alias("low"), F.max("centre").alias("high"))
+        .groupBy("band", "key").agg(F.max_by("group", "members").alias("main"), F.count("*").alias("groups"), F.min("low").alias("low"), F.max("high").alias("high"))
+        .where("groups > 1 and low != high")
     )
-    left = blocks.where("stray").select("band", "key", F.col("members").alias("left"))
-    both = left.join(blocks.select("band", "key", F.col("members").alias("right")), ["band", "key"])
-    pairs = both.select("band", "left", "right").mapInArrow(partial(_similar_in_blocks, threshold=threshold), "u long, v long")
+    mixed = grouped.join(main, ["band", "key"]).withColumn("stray", F.col("group") != F.col("main")).withColumn("shingles", F.lit(None).cast("binary"))
+    pairs = _paired_blocks(mixed, ["band", "key"], F.ceil(F.col("size") / BLOCK)).mapInArrow(compare, "u long, v long")
     links = links.unionByName(confirmed(pairs))
 
     components = connected_components(links, "u", "v")
