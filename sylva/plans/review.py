@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sylva.operators import reports, reviews
 from sylva.operators.model import score
 from sylva.plans import labelling, sampling, training
-from sylva.plans.common import materialise
+from sylva.session import materialise
 from sylva.sources import tables
 
 
@@ -107,7 +107,7 @@ def write_review_queues(spark: SparkSession, tables_dir: str, out_dir: str) -> N
     """
     queues = materialise(review_queues(spark, tables_dir))
     for q in ("confident", "uncertain"):
-        queues.where(F.col("queue") == q).write.mode("overwrite").option("header", True).csv(
+        queues.where(F.col("queue") == q).write.mode("overwrite").option("header", True).option("escape", '"').csv(
             f"{out_dir.rstrip('/')}/{q}"
         )
 

@@ -13,6 +13,7 @@ import datetime as dt
 import hashlib
 import os
 import uuid
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import PipelineModel
@@ -27,8 +28,9 @@ from sylva.operators import sampling as sampler
 from sylva.operators import tuning
 from sylva.operators.reports import class_summary
 from sylva.plans import cleaning, sampling
-from sylva.plans.common import materialise
-from sylva.session import workspace_path
+from sylva.session import materialise
+from sylva.session import hadoop_path, input_snapshot, qualified_path, workspace_path
+from sylva.sources.tables import table_path
 
 STORE_FORMAT = "2"
 
@@ -46,16 +48,27 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def store_path(spark: SparkSession, tables_dir: str, seed: int, name: str = "seed") -> str:
-    """Model store folder of one input location, training set kind and seed."""
-    digest = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:16]
+SEED_TABLES = ["theses", "institutions", "lexicon"]
+
+
+def store_path(spark: SparkSession, tables_dir: str, seed: int, name: str = "seed", reads: list[str] = SEED_TABLES) -> str:
+    """Model store folder of one training set kind, seed and state of the tables that it ``reads``."""
+    state = input_snapshot(spark, [qualified_path(spark, table_path(tables_dir, table)) for table in reads])
+    digest = hashlib.sha1(state.encode()).hexdigest()[:16]
     return workspace_path(spark, "models", f"{name}-{digest}-s{seed}-v{STORE_FORMAT}")
 
 
 def _stored(spark: SparkSession, path: str, build) -> DataFrame:
-    """Read a table of the model store, building and writing it first when absent."""
+    """Read a table of the model store, building it first when absent.
+
+    A new table is written beside its place and moved there when complete.
+    """
     if not _exists(spark, os.path.join(path, "_SUCCESS")):
-        build().write.mode("overwrite").parquet(path)
+        fresh = f"{path}-{uuid.uuid4().hex}"
+        build().write.parquet(fresh)
+        location, store = hadoop_path(spark, fresh)
+        if _exists(spark, path) or not store.rename(location, hadoop_path(spark, path)[0]):
+            return spark.read.parquet(fresh)  # another job was faster
     return spark.read.parquet(path)
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import threading
 import zipfile
 
 from pyspark.sql import SparkSession
@@ -76,7 +77,36 @@ def workspace_path(spark: SparkSession, *parts: str) -> str:
     return os.path.join(workspace(spark), *parts)
 
 
+def hadoop_path(spark: SparkSession, path: str):
+    """A Hadoop path object and the file system it lies in."""
+    location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return location, location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def file_status(spark: SparkSession, path: str):
+    """Hadoop's status of a file or folder in any store that Spark reads, or None if there is none."""
+    location, store = hadoop_path(spark, path)
+    return store.getFileStatus(location) if store.exists(location) else None
+
+
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """``path`` with its store, the same from whatever folder the driver runs."""
+    location, store = hadoop_path(spark, path)
+    return store.makeQualified(location).toString()
+
+
+def input_snapshot(spark: SparkSession, paths: list[str]) -> str:
+    """Names, sizes and times of the files at ``paths``, one line each; it changes when an input does."""
+    lines = []
+    for path in paths:
+        location, store = hadoop_path(spark, path)
+        for found in store.listStatus(location) if store.exists(location) else []:
+            lines.append(f"{found.getPath()} {found.getLen()} {found.getModificationTime()}")
+    return "\n".join(sorted(lines))
+
+
 _SHIPPED: set[str] = set()
+_SHIPPING = threading.Lock()
 
 
 def ship_package(spark: SparkSession | None = None) -> None:
@@ -92,8 +122,16 @@ def ship_package(spark: SparkSession | None = None) -> None:
     if spark is None:
         return
     sc = spark.sparkContext
-    if not sc.master.startswith("local") or sc.applicationId in _SHIPPED:
+    if not sc.master.startswith("local"):
         return
+    with _SHIPPING:  # jobs may start from several threads
+        if sc.applicationId not in _SHIPPED:
+            sc.addPyFile(_zip_package())
+            _SHIPPED.add(sc.applicationId)
+
+
+def _zip_package() -> str:
+    """Zip the sources of this package into a new temporary folder."""
     root = os.path.dirname(os.path.abspath(__file__))
     target = os.path.join(tempfile.mkdtemp(prefix="sylva-pkg-"), "sylva.zip")
     with zipfile.ZipFile(target, "w") as zf:
@@ -102,5 +140,4 @@ def ship_package(spark: SparkSession | None = None) -> None:
                 if name.endswith(".py"):
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(root)))
-    sc.addPyFile(target)
-    _SHIPPED.add(sc.applicationId)
+    return target

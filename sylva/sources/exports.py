@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import csv
 import io
+import sys
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -65,6 +66,7 @@ def parse_body(body: str, layout: str) -> list[dict]:
     if layout == "preamble":
         parts = text.split("\n", 2)
         text = parts[2] if len(parts) > 2 else ""
+    csv.field_size_limit(sys.maxsize)  # an abstract may be longer than the default limit
     reader = csv.reader(io.StringIO(text, newline=""), strict=True)
     try:
         rows = list(reader)

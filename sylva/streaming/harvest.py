@@ -41,16 +41,18 @@ from sylva.functions.text import (
 from sylva.operators import cleaning, labels, reviews
 from sylva.operators.model import predicted, score
 from sylva.plans.training import saved_model
-from sylva.session import workspace_path
+from sylva.session import file_status, qualified_path, workspace_path
 from sylva.sources import tables
 
 
 def stream_source(spark: SparkSession, tables_dir: str, name: str, max_files: int | None = None) -> DataFrame:
     """A file stream over one input table (a folder of files, or a single file)."""
-    base = tables_dir.rstrip("/")
-    path = f"{base}/{name}"
-    if os.path.isfile(f"{path}.parquet"):
-        path = f"{base}/[{name[0]}]{name[1:]}.parquet"
+    path = tables.table_path(tables_dir, name)
+    found = file_status(spark, path)
+    if found is None:
+        path = path.removesuffix(".parquet")
+    elif found.isFile():  # a file stream reads folders or patterns only
+        path = f"{tables_dir.rstrip('/')}/[{name[0]}]{name[1:]}.parquet"
     reader = spark.readStream.schema(tables.SCHEMAS[name])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
@@ -59,7 +61,7 @@ def stream_source(spark: SparkSession, tables_dir: str, name: str, max_files: in
 
 def stream_home(spark: SparkSession, job: str, tables_dir: str) -> str:
     """Checkpoint and output folder of one job over one input location."""
-    digest = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:16]
+    digest = hashlib.sha1(qualified_path(spark, tables_dir).encode()).hexdigest()[:16]
     return workspace_path(spark, "streams", f"{job}-{digest}")
 
 
@@ -150,7 +152,7 @@ def monthly_counts_job(spark: SparkSession, tables_dir: str, home: str, once: bo
     distinct = raw.select("rec_id", "file_name", "harvested_at").dropDuplicates(["rec_id"])
     counts = (
         cleaning.with_institution(distinct)
-        .withColumn("month", F.trunc(F.col("harvested_at"), "month"))
+        .withColumn("month", F.trunc(F.to_utc_timestamp("harvested_at", F.current_timezone()), "month"))
         .groupBy("institution", "month")
         .agg(F.count(F.lit(1)).cast("bigint").alias("n"))
     )
