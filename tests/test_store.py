@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import shutil
+from concurrent.futures import ThreadPoolExecutor
 
 import duckdb
 
@@ -25,9 +26,11 @@ def test_store_follows_the_inputs(spark, data_root, tmp_path):
     assert training.stored_split(spark, tables, 1).count() > small
 
 
-def test_refining_starts_from_an_empty_store(spark, data_root):
-    found = rounds.refine_with_reviews(spark, f"{data_root}/sf0.001", seed=901).collect()
-    assert [r["round"] for r in found] == rounds.review_rounds(spark, f"{data_root}/sf0.001")
+def test_concurrent_jobs_may_fill_an_empty_store(spark, data_root):
+    tables = f"{data_root}/sf0.001"
+    with ThreadPoolExecutor(4) as pool:
+        counts = list(pool.map(lambda _: training.stored_split(spark, tables, seed=901).count(), range(4)))
+    assert len(set(counts)) == 1 and counts[0] > 0
 
 
 def test_very_long_abstract_is_read():
