@@ -27,8 +27,8 @@ TURN = re.compile(r"<\|im_start\|>((?:(?!<\|im_start\|>|<\|im_end\|>)[^\n])*)\n(
 TRAINED_ROLE = "assistant"
 SEGMENT_CHARS = 1 << 20
 
-SEGMENTS = "conv_id long, segment long, text string, loss_spans array<struct<start: long, end: long>>"
-DIGESTS = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
+SEGMENTS = {"conv_id": "long", "segment": "long", "text": "string", "loss_spans": "array<struct<start: long, end: long>>"}
+DIGESTS = {"conv_id": "long", "n_turns": "long", "turns_sha256": "string", "loss_chars": "long", "loss_sha256": "string", "formatted_chars": "long"}
 
 
 def escape(text: str) -> str:
@@ -69,17 +69,30 @@ def render(role: str, text: str) -> str:
     return f"{START}{name}\n{said}{END}"
 
 
-def _write_segments(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Segments of conversations whose turns arrive in order, conversation after conversation."""
-    conv, number, pieces, spans, size = None, 0, [], [], 0
+def _schema(columns: dict[str, str]) -> str:
+    return ", ".join(f"{name} {kind}" for name, kind in columns.items())
+
 
-    def segment() -> pd.DataFrame:
-        return pd.DataFrame({"conv_id": [conv], "segment": [number], "text": ["".join(pieces)], "loss_spans": [spans]})
+def _in_frames(rows: Iterable[tuple], columns: Iterable[str]) -> Iterator[pd.DataFrame]:
+    """Rows in frames of bounded text size; a frame for each conversation would cost more than its content."""
+    held, size = [], 0
+    for row in rows:
+        held.append(row)
+        size += sum(len(value) for value in row if isinstance(value, str))
+        if size > SEGMENT_CHARS:
+            yield pd.DataFrame(held, columns=list(columns))
+            held, size = [], 0
+    if held:
+        yield pd.DataFrame(held, columns=list(columns))
 
+
+def _segments(frames: Iterable[pd.DataFrame]) -> Iterator[tuple]:
+    """Segments of conversations whose turns arrive in order, conversation after conversation."""
+    conv, number, pieces, spans, size = None, 0, [], [], 0
     for frame in frames:
         for next_conv, role, text in zip(frame["conv_id"], frame["role"], frame["text"]):
             if pieces and (next_conv != conv or size > SEGMENT_CHARS):
-                yield segment()
+                yield conv, number, "".join(pieces), spans
                 number, pieces, spans, size = (number + 1 if next_conv == conv else 0), [], [], 0
             conv, turn = next_conv, render(role, text)
             if role == TRAINED_ROLE:
@@ -88,7 +101,7 @@ def _write_segments(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             pieces.append(turn)
             size += len(turn)
     if pieces:
-        yield segment()
+        yield conv, number, "".join(pieces), spans
 
 
 def format_chats(turns: DataFrame) -> DataFrame:
@@ -106,10 +119,10 @@ def format_chats(turns: DataFrame) -> DataFrame:
         *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in ("role", "text")],
     )
     ordered = rows.repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text")
-    return ordered.drop("turn").mapInPandas(_write_segments, SEGMENTS)
+    return ordered.drop("turn").mapInPandas(lambda frames: _in_frames(_segments(frames), SEGMENTS), _schema(SEGMENTS))
 
 
-def _digest(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _digests(frames: Iterable[pd.DataFrame]) -> Iterator[tuple]:
     rows = (row for frame in frames for row in zip(frame["conv_id"], frame["text"], frame["loss_spans"]))
     for conv, segments in groupby(rows, key=lambda row: row[0]):
         turns, loss, n_turns, loss_chars, chars = hashlib.sha256(), hashlib.sha256(), 0, 0, 0
@@ -122,9 +135,9 @@ def _digest(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 loss.update(said.encode())
                 loss_chars += len(said)
             chars += len(text)
-        yield pd.DataFrame([(conv, n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), chars)], columns=re.findall(r"(\w+) \w+", DIGESTS))
+        yield conv, n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), chars
 
 
 def digest_chats(segments: DataFrame) -> DataFrame:
     """Read the segments of ``format_chats`` back: turns, loss-carrying text and their digests per conversation."""
-    return segments.mapInPandas(_digest, DIGESTS)
+    return segments.mapInPandas(lambda frames: _in_frames(_digests(frames), DIGESTS), _schema(DIGESTS))
