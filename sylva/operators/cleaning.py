@@ -61,6 +61,17 @@ def enrich_institution(records: DataFrame, institutions: DataFrame) -> DataFrame
     return records.join(lookup, on="institution", how="left")
 
 
+def by_record_rules(records: DataFrame) -> DataFrame:
+    """The MSc and PhD rows of ``records``, with degree, author, name and year read from degree, authors and pub_date."""
+    return (
+        records.withColumn("degree", resolve_degree(F.col("degree")))
+        .where(F.col("degree").isNotNull())
+        .withColumn("author", strip_date_prefix(F.col("authors")))
+        .withColumn("firstname_lastname", firstname_lastname(F.col("author")))
+        .withColumn("year", record_year(F.col("pub_date"), F.col("authors")))
+    )
+
+
 def clean_records(raw: DataFrame, institutions: DataFrame, with_identity: bool = False) -> DataFrame:
     """Clean MSc/PhD records, one per ``rec_id``.
 
@@ -92,10 +103,9 @@ def latest_versions(clean: DataFrame) -> DataFrame:
     """Keep the newest version per thesis identity.
 
     The newest version has the greatest ``harvested_at``; ties go to the
-    greatest ``rec_id``.  ``max_by`` over a struct is a plain hash
-    aggregate with map-side partial aggregation, so a hot identity is
-    reduced inside each partition before the shuffle instead of being
-    sorted in one window partition.
+    greatest ``rec_id``.  ``max_by`` over a struct has map-side
+    partial aggregation, so a hot identity is reduced inside each partition
+    before the shuffle instead of being sorted in one window partition.
     """
     cols = [c for c in clean.columns if c != "identity"]
     latest = clean.groupBy("identity").agg(

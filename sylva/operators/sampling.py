@@ -8,11 +8,9 @@ replacement.
 
 Nothing here sorts a whole stratum in one window partition:
 
-* ``quota_sample`` first keeps only rows whose key falls under a
-  per-stratum threshold chosen so that, with overwhelming probability, at
-  least ``q`` rows survive; the check is exact, and a stratum that comes up
-  short is retried with a larger threshold.  Only about ``q`` rows per
-  stratum reach the ranking window.
+* ``quota_sample`` counts the rows of every stratum in narrow key buckets.
+  Buckets below the one where the quota is reached are taken whole, and only
+  the rows of that one bucket are ranked.
 * ``stratified_rank`` splits each stratum into key buckets, ranks inside
   each bucket and adds the sizes of the lower buckets, so even a stratum
   holding a third of the data is ranked by many tasks.
@@ -20,8 +18,6 @@ Nothing here sorts a whole stratum in one window partition:
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -34,49 +30,32 @@ def uniform_key(id_col: Column, seed: int) -> Column:
     return F.abs(h.cast("double")) / F.lit(TWO_63)
 
 
-def _fraction(quota: int, available: int, widen: int) -> float:
-    if available <= 0:
-        return 0.0
-    want = (quota + 8.0 * math.sqrt(quota) + 32.0) * (4**widen)
-    return min(1.0, want / available)
-
-
 def quota_sample(
-    df: DataFrame,
-    stratum: str,
-    quotas: dict[str, int],
-    seed: int,
-    id_col: str = "rec_id",
-    max_rounds: int = 6,
+    df: DataFrame, stratum: str, quotas: dict[str, int], seed: int, id_col: str = "rec_id", buckets: int = 4096
 ) -> DataFrame:
     """``min(quota, available)`` rows of every stratum drawn uniformly without replacement.
 
     Strata missing from ``quotas`` are not drawn.  The result carries a
-    ``draw_key`` column (the row's key) that can order the output.
+    ``draw_key`` column (the row's key) that can order the output.  ``df``
+    is read three times, so callers materialise it first.
     """
-    keyed = df.where(F.col(stratum).isin(list(quotas))).withColumn("draw_key", uniform_key(F.col(id_col), seed))
-    sizes = {r[0]: r[1] for r in keyed.groupBy(stratum).count().collect()}
-    widen = {s: 0 for s in quotas}
-    for _ in range(max_rounds):
-        threshold = F.lit(0.0)
-        for s, q in quotas.items():
-            frac = _fraction(q, sizes.get(s, 0), widen[s])
-            threshold = F.when(F.col(stratum) == s, F.lit(frac)).otherwise(threshold)
-        candidates = keyed.where(F.col("draw_key") < threshold).cache()
-        got = {r[0]: r[1] for r in candidates.groupBy(stratum).count().collect()}
-        short = [s for s, q in quotas.items() if got.get(s, 0) < min(q, sizes.get(s, 0))]
-        if not short:
-            break
-        candidates.unpersist()
-        for s in short:
-            widen[s] += 1
-    else:
-        raise RuntimeError("sampling threshold did not converge")
-    limit = F.lit(0)
+    keyed = (
+        df.where(F.col(stratum).isin(list(quotas)))
+        .withColumn("draw_key", uniform_key(F.col(id_col), seed))
+        .withColumn("_bucket", F.floor(F.col("draw_key") * buckets))
+    )
+    quota = F.lit(0)
     for s, q in quotas.items():
-        limit = F.when(F.col(stratum) == s, F.lit(q)).otherwise(limit)
-    w = Window.partitionBy(stratum).orderBy("draw_key", id_col)
-    return candidates.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= limit).drop("_rank")
+        quota = F.when(F.col(stratum) == s, F.lit(q)).otherwise(quota)
+    lower = Window.partitionBy(stratum).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = keyed.groupBy(stratum, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    wanted = sizes.withColumn("_left", quota - F.coalesce(F.sum("_n").over(lower), F.lit(0))).where("_left > 0")
+    # at most (#quotas x buckets) rows: a proven bound, so it is broadcast
+    drawn = keyed.join(F.broadcast(wanted), on=[stratum, "_bucket"])
+    edge = Window.partitionBy(stratum).orderBy("draw_key", id_col)
+    last = drawn.where("_n > _left").withColumn("_rank", F.row_number().over(edge)).where("_rank <= _left")
+    columns = [*df.columns, "draw_key"]
+    return drawn.where("_n <= _left").select(columns).unionByName(last.select(columns))
 
 
 def stratified_rank(df: DataFrame, strata: list[str], seed: int, id_col: str = "rec_id", buckets: int = 64) -> DataFrame:

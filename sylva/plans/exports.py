@@ -5,13 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sylva.functions.text import (
-    firstname_lastname,
-    record_year,
-    resolve_degree,
-    strip_date_prefix,
-)
-from sylva.operators.cleaning import enrich_institution
+from sylva.functions.text import resolve_degree
+from sylva.operators.cleaning import by_record_rules, enrich_institution
 from sylva.session import materialise
 from sylva.sources import exports, tables
 
@@ -46,13 +41,7 @@ def export_file_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def clean_export_records(records: DataFrame, institutions: DataFrame) -> DataFrame:
     """MSc/PhD export records under the same degree, year and author rules as the harvest."""
-    kept = records.withColumn("degree", resolve_degree(F.col("degree"))).where(F.col("degree").isNotNull())
-    cleaned = (
-        kept.withColumn("author", strip_date_prefix(F.col("authors")))
-        .withColumn("firstname_lastname", firstname_lastname(F.col("author")))
-        .withColumn("year", record_year(F.col("pub_date"), F.col("authors")))
-    )
-    return enrich_institution(cleaned, institutions).select(*CLEAN_EXPORT_COLUMNS)
+    return enrich_institution(by_record_rules(records), institutions).select(*CLEAN_EXPORT_COLUMNS)
 
 
 def clean_exports(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,7 +13,6 @@ import datetime as dt
 import hashlib
 import os
 import uuid
-import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import PipelineModel

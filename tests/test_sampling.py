@@ -30,6 +30,16 @@ def test_quota_sample_equals_smallest_keys(spark):
     assert {r.rec_id for r in got} == brute
 
 
+def test_balance_takes_the_smallest_keys_of_each_class(spark):
+    rows = [(i, "EEE" if i % 3 else "other") for i in range(6000)] + [(9000, None)]
+    df = spark.createDataFrame(rows, "rec_id long, s string")
+    got = sampling.balance(df, "s", ["EEE", "other"], seed=4).toPandas()
+    keyed = df.withColumn("k", sampling.uniform_key(F.col("rec_id"), 4)).toPandas().sort_values(["k", "rec_id"])
+    assert set(got.rec_id) == {i for s in ("EEE", "other") for i in keyed[keyed.s == s].head(2000).rec_id}
+    assert list(got.columns) == df.columns and len(got) == 4000
+    assert sampling.balance(df.where("s = 'EEE'"), "s", ["EEE", "other"], seed=4).count() == 0
+
+
 def test_quota_sample_is_deterministic_and_seeded(spark):
     df = _strata(spark)
     a = {r.rec_id for r in sampling.quota_sample(df, "s", {"hot": 30}, seed=1).collect()}
