@@ -54,19 +54,11 @@ def reharvest_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_clean_theses(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
-    """Batch job: write clean records partitioned by institution.
+    """Batch job: write clean records partitioned by institution into a new folder.
 
-    Uses dynamic partition overwrite, so a rerun replaces only the
-    institutions present in this run and leaves other institutions' earlier
-    output alone.  Returns the per-institution drop report.
+    Returns the per-institution drop report.
     """
-    clean = clean_theses(spark, tables_dir)
-    (
-        clean.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("institution")
-        .parquet(out_dir)
-    )
+    clean_theses(spark, tables_dir).write.partitionBy("institution").parquet(out_dir)
     return clean_drop_report(spark, tables_dir)
 
 
@@ -74,7 +66,7 @@ def write_quarantine(spark: SparkSession, tables_dir: str, out_dir: str) -> Data
     """Batch job: set records failing the required-field rules aside with their reasons."""
     checked = validate_records(spark, tables_dir)
     bad = checked.where(~F.col("is_valid"))
-    bad.write.mode("overwrite").parquet(out_dir)
+    bad.write.parquet(out_dir)
     return bad
 
 

@@ -57,9 +57,9 @@ def run_export_cleaning(spark: SparkSession, tables_dir: str, records_dir: str,
     """
     parsed = materialise(parsed_exports(spark, tables_dir))
     records = exports.export_records(parsed)
-    records.write.mode("overwrite").parquet(records_dir)
+    records.write.parquet(records_dir)
     clean = clean_export_records(records, tables.institutions(spark, tables_dir))
-    clean.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("institution").parquet(
+    clean.write.partitionBy("institution").parquet(
         clean_dir
     )
     bad = exports.export_file_report(parsed).where(F.col("status") == "bad")

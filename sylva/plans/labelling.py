@@ -27,7 +27,7 @@ def weak_label_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def write_weak_label_corpus(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
     """Batch job: write the weakly labelled corpus as a table."""
-    weak_label_corpus(spark, tables_dir).write.mode("overwrite").parquet(out_dir)
+    weak_label_corpus(spark, tables_dir).write.parquet(out_dir)
 
 
 def rule_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -38,10 +38,8 @@ def override_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_override_labels(spark: SparkSession, tables_dir: str, out_dir: str, version: str) -> None:
-    """Batch job: write the relabelled corpus as a new labelled version."""
-    override_labels(spark, tables_dir).withColumn("version", F.lit(version)).write.mode("overwrite").partitionBy(
-        "version"
-    ).option("partitionOverwriteMode", "dynamic").parquet(out_dir)
+    """Batch job: write the relabelled corpus as a new version, a partition of the table in ``out_dir``."""
+    override_labels(spark, tables_dir).write.parquet(f"{out_dir.rstrip('/')}/version={version}")
 
 
 def reviewed_training(
@@ -78,7 +76,7 @@ def add_reviewed_training(spark: SparkSession, tables_dir: str, seed: int = samp
 
 def write_add_reviewed_training(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
     """Batch job: write the expanded training set."""
-    reviewed_training(spark, tables_dir).write.mode("overwrite").parquet(out_dir)
+    reviewed_training(spark, tables_dir).write.parquet(out_dir)
 
 
 def ambiguous_scored(spark: SparkSession, tables_dir: str, seed: int = sampling.DEFAULT_SEED) -> DataFrame:
@@ -107,7 +105,7 @@ def write_review_queues(spark: SparkSession, tables_dir: str, out_dir: str) -> N
     """
     queues = materialise(review_queues(spark, tables_dir))
     for q in ("confident", "uncertain"):
-        queues.where(F.col("queue") == q).write.mode("overwrite").option("header", True).option("escape", '"').csv(
+        queues.where(F.col("queue") == q).write.option("header", True).option("escape", '"').csv(
             f"{out_dir.rstrip('/')}/{q}"
         )
 

@@ -39,7 +39,7 @@ def seed_training_set(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_
 
 def write_seed_training_set(spark: SparkSession, tables_dir: str, out_dir: str, seed: int = DEFAULT_SEED) -> None:
     """Batch job: write the seed training set with the seed that drew it."""
-    seed_training_set(spark, tables_dir, seed).withColumn("seed", F.lit(seed)).write.mode("overwrite").parquet(
+    seed_training_set(spark, tables_dir, seed).withColumn("seed", F.lit(seed)).write.parquet(
         out_dir
     )
 

@@ -268,5 +268,5 @@ def scored_corpus(spark: SparkSession, tables_dir: str, seed: int = sampling.DEF
 def write_score_corpus(spark: SparkSession, tables_dir: str, out_dir: str, seed: int = sampling.DEFAULT_SEED) -> DataFrame:
     """Batch job: write classified records per institution; return EEE/other counts."""
     scored = scored_corpus(spark, tables_dir, seed)
-    scored.write.mode("overwrite").partitionBy("institution").parquet(out_dir)
+    scored.write.partitionBy("institution").parquet(out_dir)
     return class_summary(scored)
