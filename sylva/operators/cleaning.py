@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sylva.functions.text import (
     firstname_lastname,
@@ -20,19 +21,21 @@ from sylva.functions.text import (
     strip_date_prefix,
 )
 
-CLEAN_COLUMNS = [
-    "rec_id",
-    "institution",
-    "institution_fullname",
-    "title",
-    "abstract",
-    "author",
-    "firstname_lastname",
-    "year",
-    "degree",
-    "department",
-    "harvested_at",
-]
+CLEAN_SCHEMA = (
+    StructType()
+    .add("rec_id", "long")
+    .add("institution", "string")
+    .add("institution_fullname", "string")
+    .add("title", "string")
+    .add("abstract", "string")
+    .add("author", "string")
+    .add("firstname_lastname", "string")
+    .add("year", "integer")
+    .add("degree", "string")
+    .add("department", "string")
+    .add("harvested_at", "timestamp")
+)
+CLEAN_COLUMNS = CLEAN_SCHEMA.fieldNames()
 
 
 def with_institution(raw: DataFrame) -> DataFrame:

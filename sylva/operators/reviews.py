@@ -60,6 +60,38 @@ def named_reviews(reviews: DataFrame, theses: DataFrame) -> DataFrame:
     return direct.unionByName(by_doi).unionByName(by_title)
 
 
+def check_finished(reviews: DataFrame, theses: DataFrame) -> DataFrame:
+    """Verdict, number of records named and status of every review, usable or not.
+
+    The status is ``no_verdict``, ``unmatched`` (no thesis is named) or
+    ``accepted``.  Records are counted per DOI and title before the join, so
+    a title that many theses share stays one row.
+    """
+    records = theses.select("rec_id", "doi", "title").dropDuplicates(["rec_id"])
+    doi_key = F.lower(strip_ws(F.col("doi")))
+    by_doi = records.where("doi IS NOT NULL").groupBy(doi_key.alias("doi_key")).agg(F.count(F.lit(1)).alias("_n_doi"))
+    by_title = records.where("title IS NOT NULL").groupBy("title").agg(F.count(F.lit(1)).alias("_n_title"))
+    counted = (
+        reviews.withColumn("doi_key", doi_key)
+        .join(records.select("rec_id", F.lit(1).alias("_n_id")), on="rec_id", how="left")
+        .join(by_doi, on="doi_key", how="left")
+        .join(by_title, on="title", how="left")
+    )
+    named = F.when(F.col("rec_id").isNotNull(), F.col("_n_id")).otherwise(F.coalesce("_n_doi", "_n_title"))
+    checked = counted.withColumn("verdict", verdict(F.col("verified_category"))).withColumn(
+        "n_records", F.coalesce(named, F.lit(0)).cast("bigint")
+    )
+    status = (
+        F.when(F.col("verdict").isNull(), F.lit("no_verdict"))
+        .when(F.col("n_records") == 0, F.lit("unmatched"))
+        .otherwise(F.lit("accepted"))
+    )
+    return checked.select(
+        "review_id", "rec_id", "title", "doi", "reviewer", "review_round", "reviewed_at", "verdict", "n_records",
+        status.alias("status"),
+    )
+
+
 def current_verdicts(named: DataFrame) -> DataFrame:
     """Latest valid verdict per record (ties to the greatest review id), with the review count."""
     order = F.struct("reviewed_at", "review_id")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sylva.operators import cleaning as ops
-from sylva.sources import tables
+from sylva.sources import csv_files, tables
 
 
 def clean_theses(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -62,6 +62,11 @@ def write_clean_theses(spark: SparkSession, tables_dir: str, out_dir: str) -> Da
     return clean_drop_report(spark, tables_dir)
 
 
+def pool_clean_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean records from a folder of CSV files, one per institution, whose columns may differ."""
+    return csv_files.conform(csv_files.read_pooled(spark, folder), ops.CLEAN_SCHEMA)
+
+
 def write_quarantine(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
     """Batch job: set records failing the required-field rules aside with their reasons."""
     checked = validate_records(spark, tables_dir)

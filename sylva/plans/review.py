@@ -9,7 +9,7 @@ from sylva.operators import reports, reviews
 from sylva.operators.model import score
 from sylva.plans import labelling, sampling, training
 from sylva.session import materialise
-from sylva.sources import tables
+from sylva.sources import csv_files, tables
 
 
 def named_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -42,16 +42,39 @@ def write_override_labels(spark: SparkSession, tables_dir: str, out_dir: str, ve
     override_labels(spark, tables_dir).write.parquet(f"{out_dir.rstrip('/')}/version={version}")
 
 
+def import_finished_reviews(spark: SparkSession, tables_dir: str, folder: str, out_dir: str) -> DataFrame:
+    """Read the review files that people have filled in and sort their reviews by use.
+
+    Writes two new tables below ``out_dir``: ``accepted``, in the columns of
+    the reviews table, for ``reviewed_training``; and ``set_aside``, the
+    reviews without a verdict or a thesis, with the reason as ``status``.
+    Returns one row per review.
+    """
+    filled_in = csv_files.conform(csv_files.read_pooled(spark, folder), tables.REVIEWS)
+    checked = materialise(reviews.check_finished(filled_in, tables.theses(spark, tables_dir)))
+    accepted = checked.where(F.col("status") == "accepted").withColumnRenamed("verdict", "verified_category")
+    accepted.select(*tables.REVIEWS.fieldNames()).write.parquet(f"{out_dir}/accepted")
+    checked.where(F.col("status") != "accepted").write.parquet(f"{out_dir}/set_aside")
+    return checked
+
+
 def reviewed_training(
-    spark: SparkSession, tables_dir: str, seed: int = sampling.DEFAULT_SEED, max_round: int | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    seed: int = sampling.DEFAULT_SEED,
+    max_round: int | None = None,
+    imported: DataFrame | None = None,
 ) -> DataFrame:
     """Seed rows plus reviewed ambiguous records (joined on record id only).
 
     Carries the text columns needed for training.  With ``max_round`` only
-    reviews of rounds up to it count.
+    reviews of rounds up to it count.  ``imported`` reviews, accepted from
+    finished files, replace those of the same id in the reviews table.
     """
     seed_set = training.stored_split(spark, tables_dir, seed).drop("split")
     revs = tables.reviews(spark, tables_dir)
+    if imported is not None:
+        revs = revs.join(imported, on="review_id", how="left_anti").unionByName(imported)
     if max_round is not None:
         revs = revs.where(F.col("review_round") <= max_round)
     current = reviews.current_verdicts(reviews.named_reviews(revs, tables.theses(spark, tables_dir)))
@@ -105,9 +128,7 @@ def write_review_queues(spark: SparkSession, tables_dir: str, out_dir: str) -> N
     """
     queues = materialise(review_queues(spark, tables_dir))
     for q in ("confident", "uncertain"):
-        queues.where(F.col("queue") == q).write.option("header", True).option("escape", '"').csv(
-            f"{out_dir.rstrip('/')}/{q}"
-        )
+        csv_files.write_csv(queues.where(F.col("queue") == q), f"{out_dir.rstrip('/')}/{q}")
 
 
 def unreviewed_uncertain(spark: SparkSession, tables_dir: str, seed: int = sampling.DEFAULT_SEED) -> DataFrame:
@@ -124,6 +145,11 @@ def uncertainty_review_batch(spark: SparkSession, tables_dir: str, seed: int = s
     return reports.uncertainty_batch(amb.join(named, on="rec_id", how="left_anti"))
 
 
+def write_uncertainty_review_batch(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
+    """Batch job: write the next review batch as CSV for the reviewers."""
+    csv_files.write_csv(uncertainty_review_batch(spark, tables_dir), out_dir)
+
+
 def round_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reviewed records, confirmed EEE share and labelled total per review round."""
     weak = labelling.weak_label_corpus(spark, tables_dir)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from sylva.operators import sampling as ops
 from sylva.plans import labelling
 from sylva.session import materialise
+from sylva.sources.csv_files import write_csv
 
 DEFAULT_SEED = 20240
 
@@ -58,6 +59,11 @@ def review_sample(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEED
     return drawn.select("pool", "rec_id", "institution", "title", "n_eee")
 
 
+def write_review_sample(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
+    """Batch job: write the spot-check draws as CSV files, a folder per pool."""
+    write_csv(review_sample(spark, tables_dir), out_dir, ["pool"])
+
+
 def balanced_program_set(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Program-labelled records downsampled so EEE and other are equally many."""
     labelled = materialise(labelling.program_labels(spark, tables_dir).where(F.col("category").isNotNull()))

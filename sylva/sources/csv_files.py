@@ -13,6 +13,9 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from sylva.session import hadoop_path
 
 
 def list_files(spark: SparkSession, folder: str, suffix: str = ".csv") -> list[str]:
@@ -29,30 +32,62 @@ def list_files(spark: SparkSession, folder: str, suffix: str = ".csv") -> list[s
     return sorted(out)
 
 
-def read_csv(spark: SparkSession, path: str) -> DataFrame:
-    """One CSV file with a header; every column read as a string."""
-    return (
-        spark.read.option("header", True)
-        .option("multiLine", True)
-        .option("escape", '"')
-        .option("mode", "FAILFAST")
-        .csv(path)
-    )
+# A quoted empty field is an empty text and an unquoted one is null, so the
+# reader's own mark for null is a character that no text holds.
+READ_OPTIONS = {"header": True, "multiLine": True, "escape": '"', "mode": "FAILFAST", "nullValue": "\x00"}
+WRITE_OPTIONS = {
+    "header": True,
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+}
+
+
+def write_csv(df: DataFrame, folder: str, partition_by: list[str] = ()) -> None:
+    """Write ``df`` into a new folder of CSV files that ``read_pooled`` reads back unchanged."""
+    df.write.options(**WRITE_OPTIONS).partitionBy(*partition_by).csv(folder)
+
+
+def _header(spark: SparkSession, path: str) -> str | None:
+    """The first line of a file, None for an empty file."""
+    location, store = hadoop_path(spark, path)
+    java = spark.sparkContext._jvm.java.io
+    lines = java.BufferedReader(java.InputStreamReader(store.open(location), "UTF-8"))
+    try:
+        return lines.readLine()
+    finally:
+        lines.close()
 
 
 def read_pooled(spark: SparkSession, folder: str) -> DataFrame:
-    """All CSV files of a folder pooled by column name, with their file name.
+    """All CSV files of a folder pooled by column name, as strings, with their file name.
 
-    Columns missing from a file are null for its rows.  Each file is its
-    own scan, so differing headers never shift values between columns.
+    Columns missing from a file are null for its rows.  Files with the same
+    header are read by one scan, so differing headers never shift values
+    between columns and the plan grows with the layouts, not with the files.
     """
-    files = list_files(spark, folder)
-    if not files:
+    layouts: dict[str, list[str]] = {}
+    for path in list_files(spark, folder):
+        header = _header(spark, path)
+        if header is not None:
+            layouts.setdefault(header, []).append(path)
+    if not layouts:
         return spark.createDataFrame([], "file_name string")
-    frames = [read_csv(spark, f).withColumn("file_name", F.element_at(F.split(F.lit(f), "/"), -1)) for f in files]
+    frames = [
+        spark.read.options(**READ_OPTIONS).csv(paths).select("*", F.col("_metadata.file_name").alias("file_name"))
+        for paths in layouts.values()
+    ]
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
+def conform(df: DataFrame, schema: StructType) -> DataFrame:
+    """The columns of ``schema`` in its order and types; those that ``df`` lacks are null."""
+    return df.select(
+        *[(F.col(f.name) if f.name in df.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in schema]
+    )
+
+
 def harmonise(df: DataFrame, aliases: dict[str, list[str]]) -> DataFrame:
     """Select one column per output name from the first header alias present (ignoring case).
 
