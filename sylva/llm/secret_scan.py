@@ -37,8 +37,11 @@ PATTERNS = {
     ),
     "access": re.compile(r"AKIA[A-Z0-9]+"),
     "checked": re.compile(r"(?:gh[pousr]|npm)_([A-Za-z0-9]{30})([A-Za-z0-9]{6})(?![A-Za-z0-9])"),
-    "private_key": re.compile(r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----[A-Za-z0-9+/=\s]*(?:-----END [A-Z ]{0,40}PRIVATE KEY-----)?"),
+    "private_key": re.compile(r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----"),
 }
+KEY_LINE = re.compile(r"-----(BEGIN|END) [A-Z ]{0,40}PRIVATE KEY-----")
+#: Body of a key without an END line: its encryption headers, then base64 with plain or escaped line breaks.
+CUT_KEY = re.compile(r"(?:(?:\s|\\[nr])*(?:Proc-Type|DEK-Info):[^\n\\]*)*[A-Za-z0-9+/=\s\\]*")
 HEX = re.compile(r"[0-9a-f]{24,}")
 BASE_62 = "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"
 
@@ -60,6 +63,12 @@ ACCEPT = {
 }
 
 
+def key_end(text: str, start: int) -> int:
+    """End of the private key whose BEGIN line ends at ``start``: its END line, whatever stands between."""
+    line = KEY_LINE.search(text, start)
+    return line.end() if line and line[1] == "END" else CUT_KEY.match(text, start).end()
+
+
 @lru_cache(maxsize=1)
 def _automaton() -> ahocorasick.Automaton:
     keywords = ahocorasick.Automaton()
@@ -81,9 +90,9 @@ def find_secrets(text: str) -> list[Span]:
     free = dict.fromkeys(PATTERNS, 0)
     for start, kind in hits:
         if start >= free[kind] and (match := PATTERNS[kind].match(text, start)):
-            free[kind] = match.end()
+            free[kind] = key_end(text, match.end()) if kind == "private_key" else match.end()
             if ACCEPT[kind](match):
-                found.append((kind, start, match.end()))
+                found.append((kind, start, free[kind]))
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
