@@ -46,9 +46,9 @@ def import_finished_reviews(spark: SparkSession, tables_dir: str, folder: str, o
     """Read the review files that people have filled in and sort their reviews by use.
 
     Writes two new tables below ``out_dir``: ``accepted``, in the columns of
-    the reviews table, for ``reviewed_training``; and ``set_aside``, the
-    reviews without a verdict or a thesis, with the reason as ``status``.
-    Returns one row per review.
+    the reviews table, which the training rounds take as ``accepted_dir``;
+    and ``set_aside``, the reviews without a verdict or a thesis, with the
+    reason as ``status``.  Returns one row per review.
     """
     filled_in = csv_files.conform(csv_files.read_pooled(spark, folder), tables.REVIEWS)
     checked = materialise(reviews.check_finished(filled_in, tables.theses(spark, tables_dir)))
@@ -58,6 +58,20 @@ def import_finished_reviews(spark: SparkSession, tables_dir: str, folder: str, o
     return checked
 
 
+def all_reviews(spark: SparkSession, tables_dir: str, imported: DataFrame | None = None) -> DataFrame:
+    """The reviews table with the ``imported`` reviews, accepted from finished files.
+
+    They replace those of the same id.  Imported reviews without a round
+    belong to the one after the last.
+    """
+    revs = tables.reviews(spark, tables_dir)
+    if imported is None:
+        return revs
+    last = revs.select("review_round").union(imported.select("review_round")).agg(F.max("review_round")).first()[0] or 0
+    imported = imported.withColumn("review_round", F.coalesce("review_round", F.lit(last + 1)))
+    return revs.join(imported, on="review_id", how="left_anti").unionByName(imported)
+
+
 def reviewed_training(
     spark: SparkSession,
     tables_dir: str,
@@ -69,12 +83,10 @@ def reviewed_training(
 
     Carries the text columns needed for training.  With ``max_round`` only
     reviews of rounds up to it count.  ``imported`` reviews, accepted from
-    finished files, replace those of the same id in the reviews table.
+    finished files, count with those of the reviews table.
     """
     seed_set = training.stored_split(spark, tables_dir, seed).drop("split")
-    revs = tables.reviews(spark, tables_dir)
-    if imported is not None:
-        revs = revs.join(imported, on="review_id", how="left_anti").unionByName(imported)
+    revs = all_reviews(spark, tables_dir, imported)
     if max_round is not None:
         revs = revs.where(F.col("review_round") <= max_round)
     current = reviews.current_verdicts(reviews.named_reviews(revs, tables.theses(spark, tables_dir)))
@@ -150,11 +162,11 @@ def write_uncertainty_review_batch(spark: SparkSession, tables_dir: str, out_dir
     csv_files.write_csv(uncertainty_review_batch(spark, tables_dir), out_dir)
 
 
-def round_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
+def round_progress(spark: SparkSession, tables_dir: str, imported: DataFrame | None = None) -> DataFrame:
     """Reviewed records, confirmed EEE share and labelled total per review round."""
     weak = labelling.weak_label_corpus(spark, tables_dir)
-    rounds = tables.reviews(spark, tables_dir).select("review_round")
-    return reviews.round_progress(named_reviews(spark, tables_dir), weak, rounds)
+    revs = all_reviews(spark, tables_dir, imported)
+    return reviews.round_progress(reviews.named_reviews(revs, tables.theses(spark, tables_dir)), weak, revs.select("review_round"))
 
 
 # DuckDB statements of the same results, over views named like the tables.

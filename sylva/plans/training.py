@@ -50,9 +50,12 @@ def _exists(spark: SparkSession, path: str) -> bool:
 SEED_TABLES = ["theses", "institutions", "lexicon"]
 
 
-def store_path(spark: SparkSession, tables_dir: str, seed: int, name: str = "seed", reads: list[str] = SEED_TABLES) -> str:
-    """Model store folder of one training set kind, seed and state of the tables that it ``reads``."""
-    state = input_snapshot(spark, [qualified_path(spark, table_path(tables_dir, table)) for table in reads])
+def store_path(
+    spark: SparkSession, tables_dir: str, seed: int, name: str = "seed", reads: list[str] = SEED_TABLES, more: list[str] = ()
+) -> str:
+    """Model store folder of one training set kind, seed and state of the tables that it ``reads`` and of ``more`` paths."""
+    paths = [*(table_path(tables_dir, table) for table in reads), *more]
+    state = input_snapshot(spark, [qualified_path(spark, path) for path in paths])
     digest = hashlib.sha1(state.encode()).hexdigest()[:16]
     return workspace_path(spark, "models", f"{name}-{digest}-s{seed}-v{STORE_FORMAT}")
 

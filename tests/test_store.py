@@ -7,9 +7,10 @@ from concurrent.futures import ThreadPoolExecutor
 
 import duckdb
 
-from sylva.plans import rounds, training
+from sylva.plans import labelling, rounds, training
 from sylva.sources.exports import parse_body
 from sylva.sources.pages import search_manifest
+from sylva.sources.tables import REVIEWS
 from sylva.streaming import harvest
 
 
@@ -26,6 +27,32 @@ def test_store_follows_the_inputs(spark, data_root, tmp_path):
     assert training.stored_split(spark, tables, 1).count() > small
 
 
+def test_accepted_reviews_train_a_round(spark, data_root, tmp_path, monkeypatch):
+    best = spark.createDataFrame([(0.01, 0.5, True)], "penalty double, mixture double, is_best boolean")
+
+    def save_size(spark, split, penalty, mixture, path):
+        row = {"n_train": split.count(), "n_test": 0}
+        spark.createDataFrame([row], training.METADATA_SCHEMA).write.parquet(f"{path}/metadata")
+
+    # the grid search and the fit have tests of their own
+    monkeypatch.setattr(rounds.tuning, "tune", lambda folds: best)
+    monkeypatch.setattr(training, "fit_and_save", save_size)
+    for name in training.SEED_TABLES:
+        shutil.copy(f"{data_root}/sf0.001/{name}.parquet", tmp_path / f"{name}.parquet")
+    folder, accepted = str(tmp_path), str(tmp_path / "accepted")
+    spark.createDataFrame([], REVIEWS).write.parquet(f"{folder}/reviews.parquet")
+    weak = labelling.weak_label_corpus(spark, folder).where("label_status = 'ambiguous'").orderBy("rec_id").limit(5)
+    # verdicts made up for the test, from a file without round, id and time
+    given = [(None, r["rec_id"], None, None, "EEE", "ann", None, None) for r in weak.collect()]
+    spark.createDataFrame(given, REVIEWS).write.parquet(accepted)
+    assert rounds.refine_with_reviews(spark, folder).count() == 0
+    (found,) = rounds.review_round_yield(spark, folder, accepted_dir=accepted).collect()
+    assert (found["round"], found["n_reviewed"], found["labels_added"]) == (1, len(given), len(given)) and given
+    stored = rounds.round_path(spark, folder, 1, 1, accepted)
+    spark.createDataFrame(given, REVIEWS).write.mode("append").parquet(accepted)
+    assert rounds.round_path(spark, folder, 1, 1, accepted) != stored
+
+
 def test_concurrent_jobs_may_fill_an_empty_store(spark, data_root):
     tables = f"{data_root}/sf0.001"
     with ThreadPoolExecutor(4) as pool:
