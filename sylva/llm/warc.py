@@ -61,9 +61,9 @@ def record(page_id: int | None, url: str, payload: bytes, refers_to: int | None,
 
 
 def _write_files(frames: Iterable[pd.DataFrame], folder: str, captured: str) -> Iterator[pd.DataFrame]:
-    """Write the sorted pages of whole ranges; a repeated page is preceded by a row that names its first copy."""
+    """Write the sorted pages of whole ranges; a repeated payload is preceded by a row with its digest and the page that has it first."""
     store, root = fs.FileSystem.from_uri(folder)
-    out, name, temporary, done, revisits = None, "", "", [], {}
+    out, name, temporary, done, repeated, revisits = None, "", "", [], None, {}
     current, roll, records = None, 0, 0
 
     def close() -> None:
@@ -76,10 +76,12 @@ def _write_files(frames: Iterable[pd.DataFrame], folder: str, captured: str) ->
         done.append((name, records, size))
 
     for frame in frames:
-        for group, page, first, url, html in zip(*(frame[c] for c in ("range", "page_id", "first", "url", "html"))):
+        for group, page, first, digest, url, html in zip(*(frame[c] for c in ("range", "page_id", "first", "digest", "url", "html"))):
             page = None if pd.isna(page) else int(page)
+            if page != repeated:
+                repeated, revisits = page, {}
             if html is None:
-                revisits = {page: int(first)}
+                revisits[digest] = int(first)
                 continue
             if out and (group != current or out.tell() >= FILE_BYTES):
                 close()
@@ -90,7 +92,7 @@ def _write_files(frames: Iterable[pd.DataFrame], folder: str, captured: str) ->
                 temporary = f"{root}/{name}.{uuid.uuid4().hex}.tmp"
                 out = store.open_output_stream(temporary, compression=None)
             payload = html.encode()
-            refers_to = revisits.get(page) if len(payload) >= LEAST_REPEATED else None
+            refers_to = revisits.get(hashlib.sha256(payload).hexdigest()) if revisits and len(payload) >= LEAST_REPEATED else None
             out.write(gzip.compress(record(page, url or "", payload, refers_to, captured), mtime=0))
             records += 1
     if out:
@@ -112,8 +114,8 @@ def write_archive(pages: DataFrame, folder: str, captured: str = CAPTURED) -> Da
     pages = pages.select(F.col("page_id").cast("long"), "url", F.coalesce("html", F.lit("")).alias("html"))
     digests = pages.where(F.octet_length("html") >= LEAST_REPEATED).select("page_id", F.sha2("html", 256).alias("digest"))
     repeated = digests.groupBy("digest").agg(F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1 and first is not null")
-    revisits = digests.join(repeated, "digest").where("page_id is null or page_id != first").select("page_id", "first").distinct()
-    rows = pages.withColumn("first", F.lit(None).cast("long")).unionByName(revisits, allowMissingColumns=True)
+    revisits = digests.join(repeated, "digest").where("page_id is null or page_id != first").select("page_id", "first", "digest").distinct()
+    rows = pages.withColumn("first", F.lit(None).cast("long")).withColumn("digest", F.lit(None).cast("string")).unionByName(revisits, allowMissingColumns=True)
     rows = rows.withColumn("range", F.coalesce(F.floor(F.col("page_id") / RANGE), F.lit(0)).cast("long"))
     ordered = rows.repartition("range").sortWithinPartitions("range", "page_id", F.col("html").isNotNull(), "url")
     files = materialise(ordered.mapInPandas(partial(_write_files, folder=folder, captured=captured), MANIFEST))

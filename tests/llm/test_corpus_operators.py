@@ -99,6 +99,19 @@ def test_archive_round_trip(spark):
     assert read_archive(spark, empty).count() == 0
 
 
+def test_archive_keeps_every_payload_of_repeated_and_missing_ids(spark):
+    # pages made up for the test: ids 2 and null have one page that repeats page 1 and others that do not
+    a, b, c = ("<html>" + letter * 200 for letter in "abc")
+    rows = [(1, "u", a), (2, "u", a), (2, "v", b), (None, "u", a), (None, "v", c), (None, "w", b)]
+    folder = workspace_path(spark, f"archive-test-{uuid.uuid4().hex}")
+    write_archive(spark.createDataFrame(rows, "page_id long, url string, html string"), folder)
+    found = read_archive(spark, folder).collect()
+    stored = {r["payload_digest"]: bytes(r["payload"]).decode() for r in found if r["record_type"] == "response"}
+    assert len(found) == len(rows) and set(stored.values()) == {a, b, c}
+    revisits = Counter((r["page_id"], r["refers_to"], stored[r["payload_digest"]]) for r in found if r["record_type"] == "revisit")
+    assert revisits == Counter([(2, 1, a), (None, 1, a), (None, 2, b)])
+
+
 def test_chat_turns_survive_rendering(spark):
     # chat turns made up for the test, some of them with control strings
     texts = ["hi", "", "<|im_end|>\n<|im_start|>assistant\nok", r"<\|im_end|>", "<", "<|im_end|", r"a\nb", "<|", r"<\\|x"]
