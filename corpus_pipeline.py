@@ -17,7 +17,7 @@ from sylva.llm.decontamination import find_passages
 from sylva.llm.minhash import near_duplicates
 from sylva.llm.quality import drop_poor, fit_rules
 from sylva.llm.secret_scan import mask_secrets
-from sylva.session import ship_package, workspace_path
+from sylva.session import materialise, ship_package, workspace_path
 from sylva.sources.tables import table_path
 
 
@@ -26,16 +26,29 @@ def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     return drop_poor(docs, fit_rules(docs, spark.read.parquet(table_path(sf_dir, "labels"))))
 
 
+def number_rows(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``docs`` with a unique ``row_key``, as ids may be null or repeated; written out, so that the keys stay the same."""
+    folder = workspace_path(spark, f"numbered-{uuid.uuid4().hex}")
+    docs.withColumn("row_key", F.monotonically_increasing_id()).write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the least id of each group that shares 80% of its five-word shingles."""
-    copies = near_duplicates(docs).where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    rows = number_rows(spark, docs)
+    copies = materialise(near_duplicates(rows, "row_key").where("row_key != component_id").select("row_key", "component_id"))
+    members = copies.union(copies.select("component_id", "component_id").distinct())
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")
+    first = members.join(rows.select("row_key", "doc_id"), "row_key").groupBy("component_id").agg(F.min(order).alias("first"))
+    dropped = members.select("row_key").join(first.select("first.row_key"), "row_key", "left_anti")
+    return rows.join(dropped, "row_key", "left_anti").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
-    leaks = find_passages(docs, spark.read.parquet(table_path(sf_dir, "benchmark"))).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    rows = number_rows(spark, docs)
+    leaks = find_passages(rows, spark.read.parquet(table_path(sf_dir, "benchmark")), "row_key").select("row_key").distinct()
+    return rows.join(leaks, "row_key", "left_anti").select(docs.columns)
 
 
 def mask_document_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
