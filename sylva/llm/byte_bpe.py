@@ -14,14 +14,15 @@ import base64
 import os
 import re
 import struct
-from collections.abc import Callable, Iterable, Iterator
+import uuid
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
 import sentencepiece
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sylva.session import ship_package
@@ -42,8 +43,9 @@ LATIN_PRE_TOKENS = re.compile(
     rf"|[{SPACES}]+(?![^{SPACES}])|[{SPACES}]+"
 )
 NOT_LATIN = re.compile(r"[^\x00-\u024f\u2000-\u206f]")
-#: Encoded pre-tokens are remembered up to this many per task.
-REMEMBERED = 1 << 18
+#: Encoded pre-tokens are remembered up to about this many bytes per task, each with ``OVERHEAD`` for its objects.
+REMEMBERED = 48 << 20
+OVERHEAD = 200
 GROUP = 1 << 16
 
 #: Printable Latin-1 characters stand for their own byte, the other bytes follow from U+0100 on.
@@ -107,6 +109,7 @@ class Tokenizer:
         # a pre-token that is itself a piece is that piece, whatever the merges would give
         self.whole = {piece: i for i, piece in enumerate(self.pieces)}
         self.packed: dict[str, bytes] = {}
+        self.remembered = 0
 
     def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
         """Packed ids of each text.  New pre-tokens are encoded together for about ``GROUP`` characters of text."""
@@ -120,13 +123,14 @@ class Tokenizer:
         yield from self._pack(group)
 
     def _pack(self, group: list[list[str]]) -> list[bytes]:
-        if len(self.packed) > REMEMBERED:
-            self.packed = {}
+        if self.remembered > REMEMBERED:
+            self.packed, self.remembered = {}, 0
         new = list(set().union(*group).difference(self.packed))
         mapped = [_mapped(part.encode()) for part in new]
         for part, piece, ids in zip(new, mapped, self.processor.encode(mapped, num_threads=1)):
             ids = [self.whole[piece]] if piece in self.whole else ids
             self.packed[part] = struct.pack(f"<{len(ids)}I", *ids)
+            self.remembered += OVERHEAD + len(piece) + 4 * len(ids)
         return [b"".join(map(self.packed.__getitem__, parts)) for parts in group]
 
     def decode(self, ids: bytes) -> bytes:
@@ -138,43 +142,35 @@ class Tokenizer:
         return self.bytes[places].tobytes()
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _tokenizer(model: bytes) -> Tokenizer:
-    """One tokenizer per worker process and model."""
+    """One tokenizer per worker process."""
     return Tokenizer(model)
 
 
-def encoder(model: bytes) -> Callable[[Column], Column]:
-    """Column function from text to packed token ids; a null text counts as empty and has no tokens."""
-
-    @F.pandas_udf("binary")
-    def encode(texts: pd.Series) -> pd.Series:
-        return pd.Series(list(_tokenizer(model).encode(text or "" for text in texts)), dtype=object)
-
-    # Spark repeats a deterministic function for every use of its result
-    return encode.asNondeterministic()
-
-
-def decoder(model: bytes) -> Callable[[Column], Column]:
-    """Column function from packed token ids to the UTF-8 bytes of the text; null stays null."""
-
-    @F.pandas_udf("binary")
-    def decode(ids: pd.Series) -> pd.Series:
-        return ids.map(lambda packed: packed if packed is None else _tokenizer(model).decode(packed))
-
-    return decode
-
-
 def tokenize(docs: DataFrame, tokenizer_dir: str | None = None, text_col: str = "text") -> DataFrame:
     """``docs`` with a column ``token_ids`` (packed) and ``decoded``, the bytes that those ids give back.
 
-    Columns of ``docs`` with these names are replaced.  ``tokenizer_dir``
-    holds the rank table and defaults to the environment's TOKENIZER_DIR; it
-    is read on the driver only.
+    Columns of ``docs`` with these names are replaced.  A null text counts as
+    empty and has no tokens.  ``tokenizer_dir`` holds the rank table and
+    defaults to the environment's TOKENIZER_DIR; it is read on the driver
+    only.
     """
     ship_package(docs.sparkSession)
     model = build_model(read_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANKS_FILE)))
-    return docs.withColumn("token_ids", encoder(model)(F.col(text_col))).withColumn("decoded", decoder(model)(F.col("token_ids")))
+
+    # one function for both ways, so that a task keeps a single tokenizer
+    @F.arrow_udf("ids binary, back binary")
+    def convert(texts: pa.Array) -> pa.Array:
+        tokenizer = _tokenizer(model)
+        ids = pa.array(tokenizer.encode(text.as_py() or "" for text in texts), pa.binary())
+        back = pa.array((tokenizer.decode(packed.as_py()) for packed in ids), pa.binary())
+        return pa.StructArray.from_arrays([ids, back], ["ids", "back"])
+
+    both = f"tokens-{uuid.uuid4().hex}"
+    # Spark repeats a deterministic function for every use of its result
+    converted = docs.withColumn(both, convert.asNondeterministic()(F.col(text_col)))
+    return converted.withColumns({"token_ids": F.col(f"`{both}`.ids"), "decoded": F.col(f"`{both}`.back")}).drop(both)
 
 
 def tokenize_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
