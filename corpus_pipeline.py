@@ -7,9 +7,10 @@ executor costs no more than the running stage.
 
 from __future__ import annotations
 
+import itertools
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sylva.llm.byte_bpe import tokenize
@@ -26,29 +27,47 @@ def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     return drop_poor(docs, fit_rules(docs, spark.read.parquet(table_path(sf_dir, "labels"))))
 
 
-def number_rows(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """``docs`` with a unique ``row_key``, as ids may be null or repeated; written out, so that the keys stay the same."""
-    folder = workspace_path(spark, f"numbered-{uuid.uuid4().hex}")
-    docs.withColumn("row_key", F.monotonically_increasing_id()).write.parquet(folder)
-    return spark.read.parquet(folder)
+def number_rows(spark: SparkSession, docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with a unique integer per row, as ids may be null or repeated, and the name of that new column.
+
+    The number follows from the row's place in its Parquet file, so it stays
+    the same however often and wherever the row is read.  Documents that
+    come from no file are written to one first.
+    """
+    if not docs.inputFiles():
+        folder = workspace_path(spark, f"documents-{uuid.uuid4().hex}")
+        docs.write.parquet(folder)
+        docs = spark.read.parquet(folder)
+    key = next(name for name in map("row_key{}".format, itertools.count()) if name not in docs.columns)
+    place = docs.metadataColumn("_metadata")
+    placed = docs.withColumn(key, F.struct(place["file_path"].alias("file"), place["row_index"].alias("row")))
+    # one row per file, a list that Spark's own scan of the table keeps on the driver as well
+    files = placed.select(F.col(f"{key}.file").alias("file")).distinct()
+    numbers = F.broadcast(files.withColumn("number", F.row_number().over(Window.orderBy("file"))).select(F.struct("file", "number").alias("known")))
+    joined = placed.join(numbers, F.col(f"{key}.file") == F.col("known.file"))
+    return joined.select(*docs.columns, (F.shiftleft(F.col("known.number").cast("long"), 40) + F.col(f"{key}.row")).alias(key)), key
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group that shares 80% of its five-word shingles."""
-    rows = number_rows(spark, docs)
-    copies = materialise(near_duplicates(rows, "row_key").where("row_key != component_id").select("row_key", "component_id"))
+    """Keep the document with the least id of each group that shares 80% of its five-word shingles.
+
+    Null and wordless texts stay.  Rows are judged one by one, also those with a null or repeated id.
+    """
+    rows, key = number_rows(spark, docs)
+    copies = materialise(near_duplicates(rows, key).where(F.col(key) != F.col("component_id")).select(F.col(key).alias("row"), "component_id"))
     members = copies.union(copies.select("component_id", "component_id").distinct())
-    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")
-    first = members.join(rows.select("row_key", "doc_id"), "row_key").groupBy("component_id").agg(F.min(order).alias("first"))
-    dropped = members.select("row_key").join(first.select("first.row_key"), "row_key", "left_anti")
-    return rows.join(dropped, "row_key", "left_anti").select(docs.columns)
+    ids = rows.select(F.col(key).alias("row"), "doc_id")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
+    first = members.join(ids, "row").groupBy("component_id").agg(F.min(order).alias("first"))
+    dropped = members.select("row").join(first.select("first.row"), "row", "left_anti")
+    return rows.join(dropped, F.col(key) == F.col("row"), "left_anti").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark item."""
-    rows = number_rows(spark, docs)
-    leaks = find_passages(rows, spark.read.parquet(table_path(sf_dir, "benchmark")), "row_key").select("row_key").distinct()
-    return rows.join(leaks, "row_key", "left_anti").select(docs.columns)
+    """Drop documents that hold a benchmark item.  Rows are judged one by one, also those with a null or repeated id."""
+    rows, key = number_rows(spark, docs)
+    leaks = find_passages(rows, spark.read.parquet(table_path(sf_dir, "benchmark")), key).select(F.col(key).alias("row")).distinct()
+    return rows.join(leaks, F.col(key) == F.col("row"), "left_anti").select(docs.columns)
 
 
 def mask_document_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
