@@ -6,6 +6,11 @@ diagonals (place in text minus place in passage) at most k apart.  Shared
 q-grams are counted in overlapping diagonal bands; only bands that meet that
 bound are aligned, within the band.  Characters are UTF-8 bytes of the
 lower-cased (A-Z) text; places are reported in code points.
+
+A text that repeats itself, such as a long line of dashes, shares each q-gram
+many times over.  Whole periods are taken out of such a stretch until it is
+little longer than a passage, which leaves every sequence that a passage
+could match.
 """
 
 from __future__ import annotations
@@ -17,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sylva.llm.periodic_runs import find_runs
 from sylva.llm.words import utf8_texts
 from sylva.session import ship_package
 from sylva.sources.tables import table_path
@@ -26,6 +32,30 @@ Q = 8
 EDIT_SHARE = 0.1
 #: Bytes of passages searched for in one pass over the documents; longer benchmarks take several passes.
 PASS_BYTES = 1 << 20
+#: Shared q-grams counted at once; a text with more is first searched for stretches that repeat.
+PAIRS = 1 << 20
+#: Bytes searched for repetition at once.
+SEGMENT = 1 << 20
+
+
+def shorten(text: bytes, window: int) -> tuple[bytes, np.ndarray]:
+    """``text`` without most of the periods of long repetitive stretches, and the cuts as rows of place and length.
+
+    Every sequence of up to ``window`` bytes that occurs in ``text`` still
+    occurs.  Places are those in the shortened text.
+    """
+    cuts = [np.empty((0, 2), dtype=np.int64)]
+    for at in range(0, len(text), SEGMENT):
+        start, length, period = find_runs(np.frombuffer(text[at : at + SEGMENT], np.uint8).astype(np.uint64), window).T
+        spare = np.where(period <= window, (length - window - period) // period * period, 0)
+        cuts.append(np.stack([start + at, spare], axis=1)[spare > 0])
+    found = np.concatenate(cuts)
+    kept, at = [], 0
+    for start, length in found.tolist():
+        kept.append(text[at:start])
+        at = start + length
+    found[:, 0] -= found[:, 1].cumsum() - found[:, 1]
+    return b"".join([*kept, text[at:]]), found
 
 
 class PassageIndex:
@@ -60,16 +90,38 @@ class PassageIndex:
         if len(text) < Q or not self.passages:
             return []
         text = text.lower()
+        shared = self._shared(text)
+        if shared[2].sum() <= PAIRS:
+            return self._match(text, *shared)
+        # a match within its band of diagonals spans less than this
+        window = max(len(passage) for _, passage in self.passages) + 6 * self.width
+        text, cuts = shorten(text, window)
+        found = self._match(text, *self._shared(text))
+        return [(i, place + int(cuts[cuts[:, 0] < place, 1].sum()), edits) for i, place, edits in found]
+
+    def _shared(self, text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Places in ``text`` of q-grams that passages have, with the first entry and the number of entries of each."""
         grams = self.grams(text)
         at = np.flatnonzero(self.present[self.slot(grams)])
         low, high = (np.searchsorted(self.sorted, grams[at], side) for side in ("left", "right"))
-        times = high - low
+        return at, low, high - low
+
+    def _count(self, at: np.ndarray, low: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Bands of diagonals, each with its passage in one number, and the shared q-grams in each."""
         entries = np.arange(times.sum()) + np.repeat(low - times.cumsum() + times, times)
         owner, diagonal = self.owner[entries], np.repeat(at, times) - self.place[entries]
         band = diagonal // self.width
         # each band is two widths wide and starts where the one before is half over
         keys = np.concatenate([owner * (1 << 40) + band + (1 << 39), owner * (1 << 40) + band - 1 + (1 << 39)])
-        keys, counts = np.unique(keys, return_counts=True)
+        return np.unique(keys, return_counts=True)
+
+    def _match(self, text: bytes, at: np.ndarray, low: np.ndarray, times: np.ndarray) -> list[tuple[int, int, int]]:
+        blocks = np.searchsorted(times.cumsum(), np.arange(PAIRS, times.sum(), PAIRS))
+        counted = [self._count(*part) for part in zip(*(np.split(values, blocks) for values in (at, low, times)))]
+        keys, counts = counted[0]
+        if len(counted) > 1:
+            keys, which = np.unique(np.concatenate([k for k, _ in counted]), return_inverse=True)
+            counts = np.bincount(which, np.concatenate([c for _, c in counted]))
         best: dict[int, tuple[int, int]] = {}
         for key in keys[counts >= self.needed[keys >> 40]].tolist():
             which, start = key >> 40, ((key & (1 << 40) - 1) - (1 << 39)) * self.width
