@@ -24,21 +24,23 @@ GRID = [(p, m) for p in PENALTIES for m in MIXTURES]
 
 POSITIVE = "EEE"
 NEGATIVE = "other"
-MAX_ITER = 100
+#: Far more optimiser steps than any grid point needs to converge.
+MAX_ITER = 1000
 
 
 def label_column(category: Column) -> Column:
     return F.when(category == POSITIVE, F.lit(1.0)).otherwise(F.lit(0.0))
 
 
-def estimator(penalty: float, mixture: float) -> LogisticRegression:
+def estimator(penalty: float, mixture: float, max_iter: int = MAX_ITER, tolerance: float = 1e-6) -> LogisticRegression:
     return LogisticRegression(
         featuresCol="features",
         labelCol="label",
         regParam=float(penalty),
         elasticNetParam=float(mixture),
         standardization=False,
-        maxIter=MAX_ITER,
+        maxIter=max_iter,
+        tol=tolerance,
         family="binomial",
     )
 

@@ -101,6 +101,20 @@ def stratified_folds(df: DataFrame, label: str, k: int, seed: int, id_col: str =
     )
 
 
+def group_folds(df: DataFrame, label: str, group: str, k: int) -> DataFrame:
+    """Add ``fold``, from 1 to at most ``k``, so that all rows of a ``group`` share a fold.
+
+    The groups of each class are dealt out by size.  There are no more folds
+    than the class with the fewest groups can fill; with a single group in a
+    class, everything is in one fold.
+    """
+    sizes = df.groupBy(label, group).agg(F.count("*").alias("_n"))
+    fewest = sizes.groupBy(label).count().agg(F.min("count")).first()[0] or 1
+    by_size = Window.partitionBy(label).orderBy(F.col("_n").desc(), group)  # one row per group
+    dealt = sizes.withColumn("fold", ((F.row_number().over(by_size) - 1) % min(k, fewest) + 1).cast("int"))
+    return df.join(dealt.drop("_n"), [label, group])
+
+
 def balance(df: DataFrame, label: str, classes: list[str], seed: int, id_col: str = "rec_id") -> DataFrame:
     """Downsample every class to the size of the smallest of ``classes``."""
     sizes = {r[0]: r[1] for r in df.where(F.col(label).isin(classes)).groupBy(label).count().collect()}

@@ -1,208 +1,144 @@
-"""Distributed cross-validation of the elastic-net logistic classifier.
-
-Spark fits the feature steps of every fold on that fold's training rows
-and ships each fold's (bounded) training and held-out feature rows to one
-task with ``applyInPandas``.  The task fits the whole penalty path of every
-mixture with warm starts, largest penalty first, all mixtures advancing
-together as one coefficient matrix, using accelerated proximal gradient
-steps on the same objective MLlib minimises,
-
-    mean log-loss + penalty * ((1 - mixture) / 2 * |w|^2 + mixture * |w|_1),
-
-with an unpenalised intercept, and scores the held-out rows.  Folds run in
-parallel tasks and only per-(fold, grid point) metrics leave them.  The
-training set is a quota sample plus reviewed records, so a fold's feature
-matrix is small and bounded.
+"""Cross-validated grid search of the elastic-net logistic classifier.
+
+The feature steps of every fold are fitted on that fold's training rows, and
+the resulting sparse features are stored once.  MLlib then fits each grid
+point, several at a time.  An optimiser step is a Spark job whose cost hardly
+depends on the size of these training sets, which are quota samples and
+reviewed records, so all folds of a grid point are one fit: each fold has a
+block of the features to itself, its rows are zero elsewhere, and its weights
+make every fold count alike.  With the penalty divided by the number of
+folds, the joint objective is the mean of the folds' own objectives, so each
+block gets the coefficients of a separate fit.  Several training sets can be
+searched in the same way at once.
+
+A fold's intercept is the coefficient of a large constant in its block, which
+leaves it practically without penalty.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 import numpy as np
-import pandas as pd
+from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sylva.operators.features import fit_feature_stages
-from sylva.operators.model import GRID, MAX_ITER, label_column
-from sylva.session import ship_package
-
-METRICS_SCHEMA = (
-    "fold int, grid int, roc_auc double, accuracy double, sensitivity double, specificity double"
-)
+from sylva.operators.model import GRID, MAX_ITER, binary_metrics, estimator, label_column
+from sylva.session import materialise
 
+#: Grid points fitted at a time; each mostly waits for its jobs to be scheduled.
+PARALLEL_FITS = 16
+ROWS_PER_TASK = 20_000
+CONSTANT = 1000.0
+#: A fit ends when a step improves its objective by less than this share.
+TOLERANCE = 1e-4
 
-def _sigmoid(z: np.ndarray) -> np.ndarray:
-    return 1.0 / (1.0 + np.exp(-np.clip(z, -35.0, 35.0)))
+RESULT = ["penalty", "mixture", "mean_roc_auc", "mean_accuracy", "mean_sensitivity", "mean_specificity", "is_best"]
 
 
-def _spectral_sq(x: np.ndarray, iters: int = 30) -> float:
-    """Largest squared singular value of [x, 1] by power iteration."""
-    n, p = x.shape
-    v = np.ones(p + 1) / np.sqrt(p + 1)
-    s = 1.0
-    for _ in range(iters):
-        u = x @ v[:p] + v[p]
-        w = np.append(x.T @ u, u.sum())
-        s = np.linalg.norm(w)
-        if s == 0:
-            return 1.0
-        v = w / s
-    return float(s)
+def _union(parts: Iterable[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, parts)
 
 
-def fit_paths(x: np.ndarray, y: np.ndarray, penalties: list[float], mixtures: list[float], max_iter: int = MAX_ITER):
-    """Coefficients and intercepts of every (penalty, mixture) pair, warm-started along each mixture's path.
+def fold_features(sets: list[DataFrame], text_col: str = "combined_text") -> tuple[DataFrame, int]:
+    """Labels and features of the training and held-out rows of every fold of every set, and the number of folds.
 
-    All mixtures advance together: the coefficients are one column per
-    mixture, so each step is a matrix-matrix product that reads ``x`` once
-    instead of once per mixture.  A column stops moving when it converges,
-    exactly as a separate fit of that mixture would stop.
+    Each fold has features of its own: columns ``set``, ``fold``, ``held``,
+    ``label``, ``weight`` and ``features``.  A training row weighs one over
+    the number of training rows of its fold.
     """
-    n, p = x.shape
-    mix = np.asarray(mixtures, dtype=float)
-    k = mix.size
-    lip0 = 0.25 * _spectral_sq(x) / max(n, 1)
-    # a contiguous transpose makes the gradient's x.T @ g about 3x faster
-    xt = np.ascontiguousarray(x.T)
-    yc = y.reshape(-1, 1)
-    w, b = np.zeros((p, k)), np.zeros(k)
-    out = {}
-    for lam in sorted(penalties, reverse=True):
-        ridge, lasso = lam * (1.0 - mix), lam * mix
-        step = 1.0 / (lip0 + ridge)
-        zw, zb, t = w.copy(), b.copy(), 1.0
-        act = np.arange(k)
-        for _ in range(max_iter):
-            if act.size == 0:
-                break
-            zwa, zba = zw[:, act], zb[act]
-            g = _sigmoid(x @ zwa + zba) - yc
-            gw = xt @ g / n + ridge[act] * zwa
-            gb = g.mean(axis=0)
-            nw = zwa - step[act] * gw
-            nw = np.sign(nw) * np.maximum(np.abs(nw) - step[act] * lasso[act], 0.0)
-            nb = zba - step[act] * gb
-            nt = (1.0 + np.sqrt(1.0 + 4.0 * t * t)) / 2.0
-            wa, ba = w[:, act], b[act]
-            delta = np.max(np.abs(nw - wa), axis=0) if p else np.zeros(act.size)
-            zw[:, act] = nw + ((t - 1.0) / nt) * (nw - wa)
-            zb[act] = nb + ((t - 1.0) / nt) * (nb - ba)
-            w[:, act], b[act], t = nw, nb, nt
-            size = np.max(np.abs(nw), axis=0) if p else np.zeros(act.size)
-            act = act[delta >= 1e-6 * (1.0 + size)]
-        for j, m in enumerate(mixtures):
-            out[(lam, m)] = (w[:, j].copy(), float(b[j]))
-    return out
-
-
-def fit_path(x: np.ndarray, y: np.ndarray, penalties: list[float], mixture: float, max_iter: int = MAX_ITER):
-    """Coefficients and intercepts along ``penalties`` (any order) of one mixture."""
-    path = fit_paths(x, y, penalties, [mixture], max_iter)
-    return {lam: path[(lam, mixture)] for lam in penalties}
-
-
-def auc(prob: np.ndarray, y: np.ndarray) -> float | None:
-    """ROC AUC with ties counted as one half."""
-    pos, neg = y == 1, y == 0
-    n_pos, n_neg = int(pos.sum()), int(neg.sum())
-    if n_pos == 0 or n_neg == 0:
-        return None
-    ranks = pd.Series(prob).rank(method="average").to_numpy()
-    return float((ranks[pos].sum() - n_pos * (n_pos + 1) / 2.0) / (n_pos * n_neg))
-
-
-def _fold_metrics(grid: list[tuple[float, float]]):
-    penalties = sorted({p for p, _ in grid})
-    mixtures = sorted({m for _, m in grid})
-    index = {pt: i for i, pt in enumerate(grid)}
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        fold = int(pdf["fold"].iloc[0])
-        tr = pdf[pdf["role"] == "train"]
-        va = pdf[pdf["role"] == "held"]
-        xt = np.vstack(tr["x"].to_numpy()) if len(tr) else np.zeros((0, 0))
-        xv = np.vstack(va["x"].to_numpy()) if len(va) else np.zeros((0, xt.shape[1]))
-        yt = tr["label"].to_numpy(dtype=float)
-        yv = va["label"].to_numpy(dtype=float)
-        rows = []
-        paths = fit_paths(xt, yt, penalties, mixtures)
-        for m in mixtures:
-            for lam in penalties:
-                if (lam, m) not in index:
-                    continue
-                w, b = paths[(lam, m)]
-                prob = _sigmoid(xv @ w + b)
-                pred = prob > 0.5
-                tp = float(np.sum(pred & (yv == 1)))
-                tn = float(np.sum(~pred & (yv == 0)))
-                pos, neg = float(np.sum(yv == 1)), float(np.sum(yv == 0))
-                rows.append(
-                    (
-                        fold,
-                        index[(lam, m)],
-                        auc(prob, yv),
-                        (tp + tn) / len(yv) if len(yv) else None,
-                        tp / pos if pos else None,
-                        tn / neg if neg else None,
-                    )
-                )
-        return pd.DataFrame(rows, columns=["fold", "grid", "roc_auc", "accuracy", "sensitivity", "specificity"])
-
-    return run
-
-
-def fold_features(folds: DataFrame, n_folds: int, text_col: str = "combined_text") -> DataFrame:
-    """Training and held-out feature rows of every fold, features fitted on the fold's training rows.
-
-    The folds' feature steps are fitted concurrently (independent Spark
-    jobs submitted from a small thread pool).
-    """
-    data = folds.withColumn("label", label_column(F.col("category")))
-
-    def one(f: int) -> DataFrame:
-        train = data.where(F.col("fold") != f)
-        stages, _ = fit_feature_stages(train, text_col=text_col)
-        feats = PipelineModel(stages).transform(data)
-        role = F.when(F.col("fold") == f, F.lit("held")).otherwise(F.lit("train"))
-        return feats.select(
-            F.lit(f).alias("fold"), role.alias("role"), "rec_id", "label", vector_to_array("features").alias("x")
+    labelled = [rows.withColumn("label", label_column(F.col("category"))) for rows in sets]
+    folds = [(k, r["fold"], r["n"]) for k, rows in enumerate(sets) for r in rows.groupBy("fold").agg(F.count("*").alias("n")).orderBy("fold").collect()]
+    totals = {k: sum(n for i, _, n in folds if i == k) for k, _, _ in folds}
+    with ThreadPoolExecutor(max(1, len(folds))) as pool:
+        fitted = list(pool.map(lambda f: fit_feature_stages(labelled[f[0]].where(F.col("fold") != f[1]), text_col=text_col), folds))
+    width = sum(len(terms) + 1 for _, terms in fitted)
+
+    def placed(start: int):
+        def place(features):
+            places = np.append(start, features.indices + start + 1)
+            return Vectors.sparse(width, places, np.append(CONSTANT, features.values))
+
+        return F.udf(place, VectorUDT())
+
+    parts, start = [], 0
+    for (k, fold, held), (stages, terms) in zip(folds, fitted):
+        rows = PipelineModel(stages).transform(labelled[k])
+        weight = F.lit(1.0 / max(1, totals[k] - held))
+        parts.append(
+            rows.select(
+                F.lit(k).alias("set"), F.lit(fold).alias("fold"), (F.col("fold") == fold).alias("held"),
+                "label", weight.alias("weight"), placed(start)("features").alias("features"),
+            )
         )
-
-    with ThreadPoolExecutor(max_workers=n_folds) as pool:
-        parts = list(pool.map(one, range(1, n_folds + 1)))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        start += len(terms) + 1
+    return materialise(_union(parts)), len(folds)
 
 
-def tune(
-    folds: DataFrame, grid: list[tuple[float, float]] = GRID, n_folds: int = 5, text_col: str = "combined_text"
+def held_out_scores(
+    sets: list[DataFrame], grid: list[tuple[float, float]] = GRID, text_col: str = "combined_text", max_iter: int = MAX_ITER
+) -> DataFrame:
+    """Probability of every held-out row at every grid point: ``grid``, ``set``, ``fold``, ``label`` and ``prob``."""
+    rows, n_folds = fold_features(sets, text_col)
+    parts = 1 + rows.count() // ROWS_PER_TASK
+    train = rows.where(~F.col("held")).select("label", "weight", "features").coalesce(parts).persist(StorageLevel.MEMORY_AND_DISK)
+    held = rows.where("held").select("set", "fold", "label", "features").coalesce(parts).persist(StorageLevel.MEMORY_AND_DISK)
+
+    def scored(point: int) -> DataFrame:
+        penalty, mixture = grid[point]
+        model = estimator(penalty / n_folds, mixture, max_iter, TOLERANCE).setFitIntercept(False).setWeightCol("weight").fit(train)
+        prob = vector_to_array("probability")[1].alias("prob")
+        return model.transform(held).select(F.lit(point).alias("grid"), "set", "fold", "label", prob)
+
+    with ThreadPoolExecutor(PARALLEL_FITS) as pool:
+        scores = materialise(_union(pool.map(scored, range(len(grid)))))
+    train.unpersist()
+    held.unpersist()
+    return scores
+
+
+def tune_sets(
+    sets: list[DataFrame], grid: list[tuple[float, float]] = GRID, text_col: str = "combined_text", max_iter: int = MAX_ITER
 ) -> DataFrame:
-    """Mean held-out metrics of every grid point and the best one (highest mean ROC AUC).
+    """Mean held-out metrics of every grid point for each training set, numbered in ``set``, and the best point.
 
-    Ties in ROC AUC go to the larger penalty, then the smaller mixture.
+    ``error`` is the standard error of the mean ROC AUC over the folds.  Every set has ``rec_id``, ``category``, ``fold`` and ``text_col``.  The
+    best point has the highest mean ROC AUC; ties go to the larger penalty,
+    then the smaller mixture.  Folds that hold out a single class have no AUC
+    and don't count for it.
     """
-    spark = folds.sparkSession
-    ship_package(spark)
-    # one partition per fold, so the folds' paths are fitted by parallel tasks
-    rows = fold_features(folds, n_folds, text_col).repartitionByRange(n_folds, "fold")
-    per_fold = rows.groupBy("fold").applyInPandas(_fold_metrics(grid), METRICS_SCHEMA)
+    spark = sets[0].sparkSession
+    per_fold = binary_metrics(held_out_scores(sets, grid, text_col, max_iter), "prob", "label", ["grid", "set", "fold"])
+    names = ["roc_auc", "accuracy", "sensitivity", "specificity"]
+    error = F.stddev("roc_auc") / F.sqrt(F.count("roc_auc"))
+    summary = per_fold.groupBy("grid", "set").agg(*[F.avg(name).alias(f"mean_{name}") for name in names], error.alias("error"))
     points = spark.createDataFrame([(i, p, m) for i, (p, m) in enumerate(grid)], "grid int, penalty double, mixture double")
-    summary = per_fold.groupBy("grid").agg(
-        F.avg("roc_auc").alias("mean_roc_auc"),
-        F.avg("accuracy").alias("mean_accuracy"),
-        F.avg("sensitivity").alias("mean_sensitivity"),
-        F.avg("specificity").alias("mean_specificity"),
-    )
-    # the grid has a fixed, small number of points; one ordered window picks the best
-    best = Window.orderBy(F.col("mean_roc_auc").desc_nulls_last(), F.col("penalty").desc(), F.col("mixture").asc())
-    return (
-        points.join(summary, on="grid", how="left")
-        .withColumn("is_best", F.row_number().over(best) == 1)
-        .select("penalty", "mixture", "mean_roc_auc", "mean_accuracy", "mean_sensitivity", "mean_specificity", "is_best")
-    )
+    # a set has as many rows as the grid has points
+    best = Window.partitionBy("set").orderBy(F.col("mean_roc_auc").desc_nulls_last(), F.col("penalty").desc(), F.col("mixture"))
+    return points.join(summary, "grid").withColumn("is_best", F.row_number().over(best) == 1).select("set", *RESULT, "error")
+
+
+def tune(folds: DataFrame, grid: list[tuple[float, float]] = GRID, text_col: str = "combined_text", max_iter: int = MAX_ITER) -> DataFrame:
+    """The result of ``tune_sets`` for one training set."""
+    return tune_sets([folds], grid, text_col, max_iter).select(RESULT)
+
+
+def simplest_near_best(points: DataFrame) -> tuple[float, float] | None:
+    """Penalty and mixture of the simplest model that the folds can't tell from the best one; None without any AUC.
+
+    ``points`` is the search of one training set.  A model is near the best
+    if its mean ROC AUC is within one standard error, for which the median
+    over the grid stands, as that of one point is uncertain with few folds.
+    The simplest model has the largest penalty, then the largest mixture.
+    """
+    known = points.where("mean_roc_auc is not null")
+    best, error = known.agg(F.max("mean_roc_auc"), F.coalesce(F.median("error"), F.lit(0.0))).first()
+    row = known.where(F.col("mean_roc_auc") >= F.lit(best) - F.lit(error)).orderBy(F.desc("penalty"), F.desc("mixture")).first()
+    return row and (row["penalty"], row["mixture"])

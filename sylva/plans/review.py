@@ -72,36 +72,40 @@ def all_reviews(spark: SparkSession, tables_dir: str, imported: DataFrame | None
     return revs.join(imported, on="review_id", how="left_anti").unionByName(imported)
 
 
-def reviewed_training(
-    spark: SparkSession,
-    tables_dir: str,
-    seed: int = sampling.DEFAULT_SEED,
-    max_round: int | None = None,
-    imported: DataFrame | None = None,
-) -> DataFrame:
-    """Seed rows plus reviewed ambiguous records (joined on record id only).
+TRAINING_COLUMNS = ["rec_id", "institution", "label_status", "category", "combined_text", "title", "abstract", "origin"]
+
+
+def grown_training(
+    spark: SparkSession, tables_dir: str, rounds: list[int | None], seed: int = sampling.DEFAULT_SEED, imported: DataFrame | None = None
+) -> list[DataFrame]:
+    """The training set of every round: the seed set plus ambiguous records reviewed up to that round, or ever for None.
 
-    Carries the text columns needed for training.  With ``max_round`` only
-    reviews of rounds up to it count.  ``imported`` reviews, accepted from
-    finished files, count with those of the reviews table.
+    Records are joined on their id only.  The corpus is labelled once, and
+    only its reviewed ambiguous records are kept for the rounds.
     """
     seed_set = training.stored_split(spark, tables_dir, seed).drop("split")
-    revs = all_reviews(spark, tables_dir, imported)
-    if max_round is not None:
-        revs = revs.where(F.col("review_round") <= max_round)
-    current = reviews.current_verdicts(reviews.named_reviews(revs, tables.theses(spark, tables_dir)))
-    weak = labelling.weak_labelled(spark, tables_dir, keep=("title", "abstract"))
-    ambiguous = weak.where(F.col("label_status") == "ambiguous").select(
-        "rec_id", "institution", "label_status", "combined_text", "title", "abstract"
-    )
-    added = (
-        ambiguous.join(seed_set.select("rec_id"), on="rec_id", how="left_anti")
-        .join(current.select("rec_id", F.col("verified_category").alias("category")), on="rec_id", how="inner")
-        .withColumn("origin", F.lit("review"))
+    named = materialise(reviews.named_reviews(all_reviews(spark, tables_dir, imported), tables.theses(spark, tables_dir)))
+    weak = labelling.weak_labelled(spark, tables_dir, keep=("title", "abstract")).where(F.col("label_status") == "ambiguous")
+    known = materialise(
+        weak.drop("category")
+        .join(named.select("rec_id").distinct(), on="rec_id", how="left_semi")
+        .join(seed_set.select("rec_id"), on="rec_id", how="left_anti")
     )
-    seeds = seed_set.withColumn("origin", F.lit("seed"))
-    cols = ["rec_id", "institution", "label_status", "category", "combined_text", "title", "abstract", "origin"]
-    return seeds.select(*cols).unionByName(added.select(*cols))
+
+    def up_to(last: int | None) -> DataFrame:
+        current = reviews.current_verdicts(named if last is None else named.where(F.col("review_round") <= last))
+        added = known.join(current.select("rec_id", F.col("verified_category").alias("category")), on="rec_id")
+        seeds = seed_set.withColumn("origin", F.lit("seed"))
+        return seeds.select(TRAINING_COLUMNS).unionByName(added.withColumn("origin", F.lit("review")).select(TRAINING_COLUMNS))
+
+    return [up_to(last) for last in rounds]
+
+
+def reviewed_training(
+    spark: SparkSession, tables_dir: str, seed: int = sampling.DEFAULT_SEED, imported: DataFrame | None = None
+) -> DataFrame:
+    """Seed rows plus all reviewed ambiguous records, with the text columns needed for training."""
+    return grown_training(spark, tables_dir, [None], seed, imported)[0]
 
 
 def add_reviewed_training(spark: SparkSession, tables_dir: str, seed: int = sampling.DEFAULT_SEED) -> DataFrame:

@@ -31,7 +31,7 @@ from sylva.session import materialise
 from sylva.session import hadoop_path, input_snapshot, qualified_path, workspace_path
 from sylva.sources.tables import table_path
 
-STORE_FORMAT = "2"
+STORE_FORMAT = "3"
 
 METADATA_SCHEMA = (
     "model_id string, trained_at timestamp, n_train bigint, n_test bigint, n_train_eee bigint, "
@@ -60,7 +60,7 @@ def store_path(
     return workspace_path(spark, "models", f"{name}-{digest}-s{seed}-v{STORE_FORMAT}")
 
 
-def _stored(spark: SparkSession, path: str, build) -> DataFrame:
+def stored_table(spark: SparkSession, path: str, build) -> DataFrame:
     """Read a table of the model store, building it first when absent.
 
     A new table is written beside its place and moved there when complete.
@@ -81,7 +81,7 @@ def stored_split(spark: SparkSession, tables_dir: str, seed: int = sampling.DEFA
     corpus is labelled and sampled once per store.
     """
     path = os.path.join(store_path(spark, tables_dir, seed), "split")
-    return _stored(spark, path, lambda: sampling.split_training_set(spark, tables_dir, seed))
+    return stored_table(spark, path, lambda: sampling.split_training_set(spark, tables_dir, seed))
 
 
 def stored_folds(spark: SparkSession, tables_dir: str, seed: int = sampling.DEFAULT_SEED) -> DataFrame:
@@ -92,7 +92,7 @@ def stored_folds(spark: SparkSession, tables_dir: str, seed: int = sampling.DEFA
         train = stored_split(spark, tables_dir, seed).where(F.col("split") == "train").drop("split")
         return sampler.stratified_folds(train, "category", sampling.N_FOLDS, seed + 7)
 
-    return _stored(spark, path, build)
+    return stored_table(spark, path, build)
 
 
 # ------------------------------------------------------------------ tuning
@@ -104,7 +104,7 @@ def tune_classifier(spark: SparkSession, tables_dir: str, seed: int = sampling.D
     Computed once per model store and read back afterwards.
     """
     path = os.path.join(store_path(spark, tables_dir, seed), "tuning")
-    return _stored(spark, path, lambda: tuning.tune(stored_folds(spark, tables_dir, seed)))
+    return stored_table(spark, path, lambda: tuning.tune(stored_folds(spark, tables_dir, seed)))
 
 
 def best_point(spark: SparkSession, tables_dir: str, seed: int = sampling.DEFAULT_SEED) -> tuple[float, float]:

@@ -6,7 +6,7 @@ from collections import Counter
 
 import numpy as np
 
-from sylva.operators import dedup, features, model, tuning
+from sylva.operators import dedup, features, model
 
 
 def _docs(spark):
@@ -85,21 +85,8 @@ def test_roc_auc_matches_rank_formula(spark):
     got = {r.g: r.roc_auc for r in model.roc_auc(df, "p", "y", ["g"], buckets=4).collect()}
     for g in range(3):
         m = np.arange(300) % 3 == g
-        assert abs(got[g] - tuning.auc(prob[m], y[m])) < 1e-12
-
-
-def test_path_fit_matches_mllib(spark):
-    from pyspark.ml.linalg import Vectors
-
-    rng = np.random.default_rng(7)
-    x = rng.normal(size=(200, 5))
-    y = (x @ np.array([1.5, -2.0, 0.0, 0.5, 0.0]) + rng.normal(size=200) > 0).astype(float)
-    df = spark.createDataFrame([(Vectors.dense(r), float(t)) for r, t in zip(x, y)], ["features", "label"])
-    for lam, mix in [(0.01, 0.0), (0.05, 1.0)]:
-        ref = model.estimator(lam, mix).setMaxIter(500).setTol(1e-10).fit(df)
-        w, b = tuning.fit_path(x, y, [lam], mix, max_iter=5000)[lam]
-        assert np.allclose(w, ref.coefficients.toArray(), atol=2e-3)
-        assert abs(b - ref.intercept) < 2e-3
+        above = np.sign(prob[m & (y == 1)][:, None] - prob[m & (y == 0)][None, :])
+        assert abs(got[g] - (above.mean() + 1) / 2) < 1e-12
 
 
 def test_near_duplicates_match_brute_force(spark):

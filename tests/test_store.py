@@ -16,38 +16,41 @@ from sylva.streaming import harvest
 
 def test_store_follows_the_inputs(spark, data_root, tmp_path):
     for name in [*training.SEED_TABLES, "reviews"]:
-        shutil.copy(f"{data_root}/sf0.001/{name}.parquet", tmp_path / f"{name}.parquet")
+        shutil.copyfile(f"{data_root}/sf0.001/{name}.parquet", tmp_path / f"{name}.parquet")
     tables = str(tmp_path)
     before, round_before = training.store_path(spark, tables, 1), rounds.round_path(spark, tables, 1, 1)
     assert training.store_path(spark, tables, 1) == before
-    shutil.copy(f"{data_root}/sf0.01/reviews.parquet", tmp_path / "reviews.parquet")
+    shutil.copyfile(f"{data_root}/sf0.01/reviews.parquet", tmp_path / "reviews.parquet")
     assert training.store_path(spark, tables, 1) == before and rounds.round_path(spark, tables, 1, 1) != round_before
     small = training.stored_split(spark, tables, 1).count()
-    shutil.copy(f"{data_root}/sf0.01/theses.parquet", tmp_path / "theses.parquet")
+    shutil.copyfile(f"{data_root}/sf0.01/theses.parquet", tmp_path / "theses.parquet")
     assert training.stored_split(spark, tables, 1).count() > small
 
 
 def test_accepted_reviews_train_a_round(spark, data_root, tmp_path, monkeypatch):
-    best = spark.createDataFrame([(0.01, 0.5, True)], "penalty double, mixture double, is_best boolean")
+    def search(sets):
+        return spark.createDataFrame([(k, 0.01, 0.5, True) for k in range(len(sets))], "set int, penalty double, mixture double, is_best boolean")
 
     def save_size(spark, split, penalty, mixture, path):
         row = {"n_train": split.count(), "n_test": 0}
         spark.createDataFrame([row], training.METADATA_SCHEMA).write.parquet(f"{path}/metadata")
 
     # the grid search and the fit have tests of their own
-    monkeypatch.setattr(rounds.tuning, "tune", lambda folds: best)
+    monkeypatch.setattr(rounds.tuning, "tune_sets", search)
     monkeypatch.setattr(training, "fit_and_save", save_size)
     for name in training.SEED_TABLES:
-        shutil.copy(f"{data_root}/sf0.001/{name}.parquet", tmp_path / f"{name}.parquet")
+        shutil.copyfile(f"{data_root}/sf0.001/{name}.parquet", tmp_path / f"{name}.parquet")
     folder, accepted = str(tmp_path), str(tmp_path / "accepted")
     spark.createDataFrame([], REVIEWS).write.parquet(f"{folder}/reviews.parquet")
     weak = labelling.weak_label_corpus(spark, folder).where("label_status = 'ambiguous'").orderBy("rec_id").limit(5)
     # verdicts made up for the test, from a file without round, id and time
     given = [(None, r["rec_id"], None, None, "EEE", "ann", None, None) for r in weak.collect()]
     spark.createDataFrame(given, REVIEWS).write.parquet(accepted)
-    assert rounds.refine_with_reviews(spark, folder).count() == 0
-    (found,) = rounds.review_round_yield(spark, folder, accepted_dir=accepted).collect()
-    assert (found["round"], found["n_reviewed"], found["labels_added"]) == (1, len(given), len(given)) and given
+    before = [(r["round"], r["n_train"]) for r in rounds.refine_with_reviews(spark, folder).orderBy("round").collect()]
+    n_seed = training.stored_split(spark, folder).count()
+    assert before == [(r, n_seed) for r in (1, 2, 3, 4)]
+    found = rounds.review_round_yield(spark, folder, accepted_dir=accepted).orderBy("round").collect()
+    assert [(r["round"], r["n_reviewed"], r["labels_added"]) for r in found] == [(1, len(given), len(given)), (2, 0, 0), (3, 0, 0), (4, 0, 0)] and given
     stored = rounds.round_path(spark, folder, 1, 1, accepted)
     spark.createDataFrame(given, REVIEWS).write.mode("append").parquet(accepted)
     assert rounds.round_path(spark, folder, 1, 1, accepted) != stored
