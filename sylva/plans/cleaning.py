@@ -9,6 +9,9 @@ named like the tables; the test suite compares both.
 
 from __future__ import annotations
 
+import datetime as dt
+from copy import deepcopy
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,14 +57,26 @@ def reharvest_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_clean_theses(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
-    """Batch job: write clean records partitioned by institution into a new folder.
+    """Batch job: write clean records as a new version of the table in ``out_dir``, partitioned by institution.
 
+    ``written_clean_theses`` reads the table.  An institution's records
+    replace those of earlier versions, whose files stay where they are.
     Returns the per-institution drop report.
     """
-    clean_theses(spark, tables_dir).write.partitionBy("institution").parquet(out_dir)
+    version = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S.%f}"
+    clean_theses(spark, tables_dir).write.partitionBy("institution").parquet(f"{out_dir.rstrip('/')}/version={version}")
     return clean_drop_report(spark, tables_dir)
 
 
+def written_clean_theses(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The records that ``write_clean_theses`` wrote last for each institution."""
+    written = spark.read.schema(deepcopy(ops.CLEAN_SCHEMA).add("version", "string")).parquet(out_dir)
+    # reads no more than the folder names; one row per institution
+    latest = written.groupBy("institution").agg(F.max("version").alias("latest"))
+    current = F.col("institution").eqNullSafe(F.col("name")) & (F.col("version") == F.col("latest"))
+    return written.join(F.broadcast(latest.withColumnRenamed("institution", "name")), current).select(*ops.CLEAN_COLUMNS)
+
+
 def pool_clean_files(spark: SparkSession, folder: str) -> DataFrame:
     """Clean records from a folder of CSV files, one per institution, whose columns may differ."""
     return csv_files.conform(csv_files.read_pooled(spark, folder), ops.CLEAN_SCHEMA)

@@ -1,8 +1,8 @@
 """Training-set and review sampling jobs.
 
-The weakly labelled corpus is materialised once in the shared checkpoint
-folder before drawing, because the draw reads it more than once (stratum
-sizes, then candidates) and its keyword matching is the costly part.
+Labels are materialised once in the shared checkpoint folder before drawing,
+because the draw reads them more than once (stratum sizes, then candidates)
+and keyword matching is the costly part.
 """
 
 from __future__ import annotations
@@ -11,8 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sylva.operators import sampling as ops
+from sylva.operators.cleaning import clean_records
+from sylva.operators.labels import weak_labels
 from sylva.plans import labelling
 from sylva.session import materialise
+from sylva.sources import tables
 from sylva.sources.csv_files import write_csv
 
 DEFAULT_SEED = 20240
@@ -30,12 +33,18 @@ SEED_COLUMNS = ["rec_id", "institution", "label_status", "category", "combined_t
 
 
 def seed_training_set(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Quota sample of weakly labelled records, in shuffled order."""
-    corpus = materialise(
-        labelling.weak_labelled(spark, tables_dir, keep=("title", "abstract")).select(*SEED_COLUMNS)
-    )
-    drawn = ops.quota_sample(corpus, "label_status", SEED_QUOTAS, seed)
-    return drawn.orderBy(F.xxhash64("rec_id", F.lit(seed + 1))).select(*SEED_COLUMNS)
+    """Quota sample of weakly labelled records, in shuffled order.
+
+    Records are drawn by id and label status alone.  Only the few that are
+    drawn are read again with their texts.
+    """
+    labelled = materialise(labelling.weak_labelled(spark, tables_dir).select("rec_id", "label_status"))
+    drawn = materialise(ops.quota_sample(labelled, "label_status", SEED_QUOTAS, seed).select("rec_id"))
+    # at most as many rows as the quotas add up to, so they are broadcast
+    raw = tables.theses(spark, tables_dir).join(F.broadcast(drawn), "rec_id", "left_semi")
+    clean = clean_records(raw, tables.institutions(spark, tables_dir))
+    rows = weak_labels(clean, labelling.rules(spark, tables_dir), keep=("title", "abstract"))
+    return rows.orderBy(F.xxhash64("rec_id", F.lit(seed + 1))).select(*SEED_COLUMNS)
 
 
 def write_seed_training_set(spark: SparkSession, tables_dir: str, out_dir: str, seed: int = DEFAULT_SEED) -> None:

@@ -96,11 +96,13 @@ def qualified_path(spark: SparkSession, path: str) -> str:
 
 
 def input_snapshot(spark: SparkSession, paths: list[str]) -> str:
-    """Names, sizes and times of the files at ``paths``, one line each; it changes when an input does."""
+    """Names, sizes and times of all files at and below ``paths``, one line each; it changes when an input does."""
     lines = []
     for path in paths:
         location, store = hadoop_path(spark, path)
-        for found in store.listStatus(location) if store.exists(location) else []:
+        files = store.listFiles(location, True) if store.exists(location) else None
+        while files and files.hasNext():
+            found = files.next()
             lines.append(f"{found.getPath()} {found.getLen()} {found.getModificationTime()}")
     return "\n".join(sorted(lines))
 

@@ -43,7 +43,9 @@ PARSED_SCHEMA = (
     "authors string, pub_date string, degree string, link string, layout string, status string, n_records bigint"
 )
 
-FIELDS = list(FIELD_HEADERS)
+#: Parsed rows are handed on when they hold about this many characters, counting ``ROW_CHARS`` for the short fields of each.
+BATCH_CHARS = 4 << 20
+ROW_CHARS = 400
 
 
 class BadFile(Exception):
@@ -60,37 +62,28 @@ def layout_of(file_name: str, body: str) -> str:
     return "preamble" if PREAMBLE_MARK in _first_line(body) else "plain"
 
 
-def parse_body(body: str, layout: str) -> list[dict]:
-    """Records of one export body; raises ``BadFile`` when it cannot be read."""
-    text = body
+def read_records(body: str, layout: str) -> Iterator[dict]:
+    """Records of one export body, one at a time; raises ``BadFile`` where it can't be read on."""
+    text = io.StringIO(body, newline="")
     if layout == "preamble":
-        parts = text.split("\n", 2)
-        text = parts[2] if len(parts) > 2 else ""
+        text.readline()
+        text.readline()
     csv.field_size_limit(sys.maxsize)  # an abstract may be longer than the default limit
-    reader = csv.reader(io.StringIO(text, newline=""), strict=True)
+    rows = csv.reader(text, strict=True)
     try:
-        rows = list(reader)
+        header = [h.replace("#", "").replace('"', "").lower() for h in next(rows, [])]
+        where = {field: next((i for i, h in enumerate(header) if h in names), None) for field, names in FIELD_HEADERS.items()}
+        for row in rows:
+            if len(row) != len(header):
+                raise BadFile("field count differs from header")
+            yield {field: None if i is None else row[i] or None for field, i in where.items()}
     except csv.Error as err:
         raise BadFile(str(err)) from err
-    if not rows:
-        return []
-    header = [h.replace("#", "").replace('"', "").lower() for h in rows[0]]
-    where = {}
-    for field, names in FIELD_HEADERS.items():
-        for i, h in enumerate(header):
-            if h in names:
-                where[field] = i
-                break
-    out = []
-    for row in rows[1:]:
-        if len(row) != len(header):
-            raise BadFile("field count differs from header")
-        rec = {}
-        for f in FIELDS:
-            value = row[where[f]] if f in where else ""
-            rec[f] = value if value != "" else None
-        out.append(rec)
-    return out
+
+
+def parse_body(body: str, layout: str) -> list[dict]:
+    """All records of one export body; raises ``BadFile`` when it cannot be read."""
+    return list(read_records(body, layout))
 
 
 ARROW_SCHEMA = pa.schema(
@@ -112,33 +105,36 @@ ARROW_SCHEMA = pa.schema(
 )
 
 
+def _parse_file(file_id: int, file_name: str, body: str) -> Iterator[dict]:
+    """The records of a readable file and its status row.
+
+    A first pass reads the file to its end without keeping anything, since a
+    fault in the last line makes all records void.
+    """
+    layout, n_records = layout_of(file_name, body), 0
+    status = "skipped" if layout == "not_csv" else "ok"
+    if status == "ok":
+        try:
+            n_records = sum(1 for _ in read_records(body, layout))
+            for n, record in enumerate(read_records(body, layout), start=1):
+                yield {"kind": "record", "file_id": file_id, "file_name": file_name, "row_no": n, **record}
+        except BadFile:
+            status, n_records = "bad", 0
+    yield {"kind": "file", "file_id": file_id, "file_name": file_name, "layout": layout, "status": status, "n_records": n_records}
+
+
 def _parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows of all files in batches of bounded size; one file's body and one batch are in memory at a time."""
+    waiting, size = [], 0
     for batch in batches:
-        cols = batch.to_pydict()
-        out = []
-        for file_id, file_name, body in zip(cols["file_id"], cols["file_name"], cols["body"]):
-            layout = layout_of(file_name, body)
-            status, records = "ok", []
-            if layout == "not_csv":
-                status = "skipped"
-            else:
-                try:
-                    records = parse_body(body, layout)
-                except BadFile:
-                    status, records = "bad", []
-            for n, rec in enumerate(records, start=1):
-                out.append({"kind": "record", "file_id": file_id, "file_name": file_name, "row_no": n, **rec})
-            out.append(
-                {
-                    "kind": "file",
-                    "file_id": file_id,
-                    "file_name": file_name,
-                    "layout": layout,
-                    "status": status,
-                    "n_records": len(records),
-                }
-            )
-        yield pa.RecordBatch.from_pylist(out, schema=ARROW_SCHEMA)
+        for k in range(batch.num_rows):
+            for row in _parse_file(*(batch.column(name)[k].as_py() for name in ("file_id", "file_name", "body"))):
+                waiting.append(row)
+                size += len(row.get("abstract") or "") + ROW_CHARS
+                if size > BATCH_CHARS:
+                    yield pa.RecordBatch.from_pylist(waiting, schema=ARROW_SCHEMA)
+                    waiting, size = [], 0
+    yield pa.RecordBatch.from_pylist(waiting, schema=ARROW_SCHEMA)
 
 
 def parse_exports(export_files: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 from __future__ import annotations
 
-from compare import assert_same, duck
+from compare import assert_same, duck, spark_rows
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
@@ -72,3 +72,23 @@ def test_rollup_and_author_index_match_sql(spark, tables_dir):
     assert_same(reports.institution_year_rollup(spark, tables_dir), con, reports.INSTITUTION_YEAR_ROLLUP_SQL)
     assert_same(reports.author_name_index(spark, tables_dir), con, reports.AUTHOR_NAME_INDEX_SQL)
     assert_same(reports.corpus_funnel(spark, tables_dir), con, reports.CORPUS_FUNNEL_SQL)
+
+
+def test_written_records_replace_those_of_their_institutions(spark, data_root, tmp_path):
+    theses = spark.read.parquet(f"{data_root}/sf0.001/theses.parquet")
+    spark.read.parquet(f"{data_root}/sf0.001/institutions.parquet").write.parquet(f"{tmp_path}/all/institutions.parquet")
+    spark.read.parquet(f"{data_root}/sf0.001/institutions.parquet").write.parquet(f"{tmp_path}/some/institutions.parquet")
+    theses.write.parquet(f"{tmp_path}/all/theses.parquet")
+    first, *_ = [r[0] for r in cleaning.clean_theses(spark, f"{tmp_path}/all").groupBy("institution").count().orderBy(F.desc("count")).select("institution").collect()]
+    again = theses.where(F.col("file_name").startswith(first)).withColumn("title", F.lit("harvested again"))
+    again.write.parquet(f"{tmp_path}/some/theses.parquet")
+    out = f"{tmp_path}/clean"
+    report = cleaning.write_clean_theses(spark, f"{tmp_path}/all", out)
+    written = cleaning.written_clean_theses(spark, out)
+    expected = cleaning.clean_theses(spark, f"{tmp_path}/all")
+    assert written.columns == expected.columns and spark_rows(written, written.columns) == spark_rows(expected, written.columns)
+    assert report.agg(F.sum("kept")).first()[0] == written.count()
+    cleaning.write_clean_theses(spark, f"{tmp_path}/some", out)
+    replaced = cleaning.written_clean_theses(spark, out)
+    assert replaced.count() == written.count()
+    assert {(r[0] == first) == (r[1] == "harvested again") for r in replaced.select("institution", "title").collect()} == {True}

@@ -90,3 +90,17 @@ def test_read_pooled_and_harmonise(spark, scratch):
     tidy = csv_files.harmonise(pooled, {"title": ["Title", "title"], "category": ["category"], "doi": ["DOI"]})
     got = sorted((r.title, r.category, r.doi) for r in tidy.collect())
     assert got == [("Multi\nline", "EEE", None), ("Second", "other", None)]
+
+
+def test_records_come_in_bounded_batches(monkeypatch):
+    # export bodies made up for the test; the third breaks off in its last line
+    body = "titles,authors,abstracts,redirects,degree\n" + "".join(f"t{i},a,{'x' * 100},r,d\n" for i in range(200))
+    names, bodies = ["A-1.csv", "B.html", "C.csv", "D.csv"], [body, "<html>", body + 't,"a', ""]
+    files = exports.pa.RecordBatch.from_pydict({"file_id": [1, 2, 3, 4], "file_name": names, "body": bodies})
+    whole = [row for batch in exports._parse_batches(iter([files])) for row in batch.to_pylist()]
+    monkeypatch.setattr(exports, "BATCH_CHARS", 5_000)
+    batches = list(exports._parse_batches(iter([files, files])))
+    assert max(batch.num_rows for batch in batches) <= 11
+    assert [row for batch in batches for row in batch.to_pylist()] == whole * 2
+    assert [(r["file_id"], r["status"], r["n_records"]) for r in whole if r["kind"] == "file"] == [(1, "ok", 200), (2, "skipped", 0), (3, "bad", 0), (4, "ok", 0)]
+    assert [r["row_no"] for r in whole if r["kind"] == "record"] == list(range(1, 201))

@@ -27,6 +27,17 @@ def test_store_follows_the_inputs(spark, data_root, tmp_path):
     assert training.stored_split(spark, tables, 1).count() > small
 
 
+def test_store_follows_nested_files(spark, data_root, tmp_path):
+    for name in ["theses", "institutions"]:
+        shutil.copyfile(f"{data_root}/sf0.001/{name}.parquet", tmp_path / f"{name}.parquet")
+    rules = spark.read.parquet(f"{data_root}/sf0.001/lexicon.parquet")
+    rules.write.partitionBy("list_name").parquet(f"{tmp_path}/lexicon.parquet")
+    before = training.store_path(spark, str(tmp_path), 1)
+    assert training.store_path(spark, str(tmp_path), 1) == before
+    rules.limit(1).drop("list_name").write.mode("append").parquet(f"{tmp_path}/lexicon.parquet/list_name=eee")
+    assert training.store_path(spark, str(tmp_path), 1) != before
+
+
 def test_accepted_reviews_train_a_round(spark, data_root, tmp_path, monkeypatch):
     def search(sets):
         return spark.createDataFrame([(k, 0.01, 0.5, True) for k in range(len(sets))], "set int, penalty double, mixture double, is_best boolean")
