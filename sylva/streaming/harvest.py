@@ -40,8 +40,9 @@ from sylva.functions.text import (
 )
 from sylva.operators import cleaning, labels, reviews
 from sylva.operators.model import predicted, score
-from sylva.plans.training import saved_model
-from sylva.session import file_status, qualified_path, workspace_path
+from sylva.plans.sampling import DEFAULT_SEED
+from sylva.plans.training import saved_model, store_path
+from sylva.session import file_status, input_snapshot, qualified_path, workspace_path
 from sylva.sources import tables
 
 
@@ -59,10 +60,18 @@ def stream_source(spark: SparkSession, tables_dir: str, name: str, max_files: in
     return reader.parquet(path)
 
 
-def stream_home(spark: SparkSession, job: str, tables_dir: str) -> str:
-    """Checkpoint and output folder of one job over one input location."""
-    digest = hashlib.sha1(qualified_path(spark, tables_dir).encode()).hexdigest()[:16]
-    return workspace_path(spark, "streams", f"{job}-{digest}")
+def stream_home(spark: SparkSession, job: str, tables_dir: str, table: str = "theses", *more: str) -> str:
+    """Checkpoint and output folder of one job over one input table and whatever ``more`` its rows depend on.
+
+    A table that is a folder grows by new files, which the job adds to its
+    output.  A table that is a single file can only be replaced, and then
+    the job starts afresh in another folder.
+    """
+    state, path = [qualified_path(spark, tables_dir), *more], tables.table_path(tables_dir, table)
+    found = file_status(spark, path)
+    if found is not None and found.isFile():
+        state.append(input_snapshot(spark, [path]))
+    return workspace_path(spark, "streams", f"{job}-{hashlib.sha1(repr(state).encode()).hexdigest()[:16]}")
 
 
 def _run(writer, checkpoint: str, once: bool = True):
@@ -204,7 +213,7 @@ def score_job(
 
 def score_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Classified records maintained by the streaming job with the saved model."""
-    home = stream_home(spark, "score", tables_dir)
+    home = stream_home(spark, "score", tables_dir, "theses", store_path(spark, tables_dir, DEFAULT_SEED))
     score_job(spark, tables_dir, saved_model(spark, tables_dir), home)
     return spark.read.parquet(f"{home}/table").select(*SCORED_COLUMNS)
 
@@ -224,6 +233,6 @@ def review_verdicts_job(spark: SparkSession, tables_dir: str, home: str, once: b
 
 def review_labels_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current review verdicts maintained by the streaming job."""
-    home = stream_home(spark, "verdicts", tables_dir)
+    home = stream_home(spark, "verdicts", tables_dir, "reviews")
     review_verdicts_job(spark, tables_dir, home)
     return current_from_changes(spark, f"{home}/changes", ["rec_id"], VERDICT_COLUMNS)

@@ -95,3 +95,16 @@ def test_weak_label_and_verdict_streams_match_batch(spark, source_dir):
         reviews.named_reviews(tables.reviews(spark, source_dir), tables.theses(spark, source_dir))
     )
     assert spark_rows(got, vcols) == spark_rows(want, vcols)
+
+
+def test_stream_follows_a_replaced_table(spark, data_root, tmp_path):
+    for name in ["theses", "institutions"]:
+        shutil.copyfile(f"{data_root}/sf0.001/{name}.parquet", tmp_path / f"{name}.parquet")
+    first = harvest.incremental_clean_stream(spark, str(tmp_path)).count()
+    home = harvest.stream_home(spark, "score", str(tmp_path), "theses", "one model")
+    assert first == clean_plans.clean_theses(spark, str(tmp_path)).count()
+    assert home == harvest.stream_home(spark, "score", str(tmp_path), "theses", "one model")
+    assert home != harvest.stream_home(spark, "score", str(tmp_path), "theses", "another model")
+    shutil.copyfile(f"{data_root}/sf0.01/theses.parquet", tmp_path / "theses.parquet")
+    second = harvest.incremental_clean_stream(spark, str(tmp_path)).count()
+    assert second == clean_plans.clean_theses(spark, str(tmp_path)).count() > first
