@@ -70,3 +70,12 @@ def test_group_folds_hold_out_whole_groups(spark):
     assert found.groupBy("fold").agg(F.count_distinct("category").alias("n")).where("n < 2").count() == 0
     assert sampling.group_folds(df.where("department = '1-1'"), "category", "department", 5).where("fold > 1").count() == 0
     assert sampling.group_folds(df.limit(0), "category", "department", 5).count() == 0
+
+
+def test_most_candidates_of_the_program_model_hold_field_words(spark, data_root):
+    from sylva.plans import labelling, rounds
+
+    tables = f"{data_root}/sf0.01"
+    found = rounds.positive_candidates(spark, tables).select("rec_id").join(labelling.weak_label_corpus(spark, tables), "rec_id")
+    n, n_likely = found.agg(F.count("*"), F.count_if(F.col("label_status").isin("positive_eee", "ambiguous"))).first()
+    assert n > 0 and 2 * n_likely >= n
