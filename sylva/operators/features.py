@@ -2,7 +2,7 @@
 
 Two forms of the same definitions are provided:
 
-* relational tables (``token_rows``, ``vocabulary``, ``tfidf_rows``,
+* tables (``token_rows``, ``vocabulary``, ``tfidf_rows``,
   ``standardise_stats``) for reporting over the whole corpus, and
 * ``fit_feature_stages``, which fits the same vocabulary, IDF and scaling
   on a training set and returns built-in MLlib stages (tokenizer,
@@ -77,37 +77,62 @@ def vocabulary(tokens: DataFrame, min_times: int = MIN_TIMES, max_tokens: int =
     return top.withColumn("rank", F.row_number().over(w).cast("int"))
 
 
-def document_frequency(tokens: DataFrame, vocab: DataFrame, id_col: str = "rec_id") -> DataFrame:
-    """Number of documents containing each vocabulary term."""
-    return (
-        tokens.join(F.broadcast(vocab.select("term")), on="term", how="inner")
+def document_terms(docs: DataFrame, text_col: str, stop_words: list[str], id_col: str = "rec_id") -> DataFrame:
+    """One row per document: its id and ``terms``, the array of its tokens without stop words."""
+    return docs.select(id_col, token_array(F.col(text_col), stop_words).alias("terms"))
+
+
+def weighted_vocabulary(
+    documents: DataFrame, n_docs: int, min_times: int = MIN_TIMES, max_tokens: int = MAX_TOKENS
+) -> DataFrame:
+    """The terms of ``vocabulary`` with their inverse document frequency ln(1 + N / df).
+
+    ``documents`` comes from ``document_terms``.  Every document gives each
+    token once as an occurrence and each distinct token once as a document,
+    so tasks add both up before the shuffle and no (document, term) rows move.
+    """
+    each, distinct = (
+        F.struct(terms.alias("terms"), F.lit(n).alias("n"), F.lit(df).alias("df"))
+        for terms, n, df in ((F.col("terms"), 1, 0), (F.array_distinct("terms"), 0, 1))
+    )
+    counted = (
+        documents.select(F.explode(F.array(each, distinct)).alias("of"))
+        .select(F.explode("of.terms").alias("term"), "of.n", "of.df")
         .groupBy("term")
-        .agg(F.count(F.lit(1)).cast("bigint").alias("df"))
+        .agg(F.sum("n").alias("n_occurrences"), F.sum("df").alias("df"))
     )
+    top = counted.where(F.col("n_occurrences") >= min_times).orderBy(F.col("n_occurrences").desc(), F.col("term").asc())
+    return top.limit(max_tokens).select("term", F.log(F.lit(1.0) + F.lit(float(n_docs)) / F.col("df")).alias("idf"))
 
 
-def idf_value(n_docs: Column, df: Column) -> Column:
-    """Smoothed inverse document frequency ln(1 + N / df)."""
-    return F.log(F.lit(1.0) + n_docs / df)
+def weighting_stages(terms: list[str], idf: list[float], terms_col: str, out_col: str) -> list[Transformer]:
+    """Counts of the vocabulary's terms as a sparse vector, as shares of their sum, times their idf."""
+    return [
+        CountVectorizerModel.from_vocabulary(terms, inputCol=terms_col, outputCol="_counts"),
+        Normalizer(inputCol="_counts", outputCol="_tf", p=1.0),
+        ElementwiseProduct(inputCol="_tf", outputCol=out_col, scalingVec=Vectors.dense(idf)),
+    ]
 
 
-def tfidf_rows(tokens: DataFrame, vocab: DataFrame, n_docs: int | Column, id_col: str = "rec_id") -> DataFrame:
+def tfidf_rows(documents: DataFrame, vocab: DataFrame, id_col: str = "rec_id") -> DataFrame:
     """TF-IDF weight of every vocabulary term present in a document.
 
     tf is the term's count over the document's total count of vocabulary
-    terms.  The vocabulary (at most ``MAX_TOKENS`` rows) is broadcast; the
-    per-document total is a window over the document id.
+    terms.  ``documents`` comes from ``document_terms``, ``vocab`` from
+    ``weighted_vocabulary``; only the latter (at most ``MAX_TOKENS`` rows)
+    reaches the driver.  A document is weighted in place as one sparse
+    vector, so nothing is shuffled.
     """
-    n_docs_col = n_docs if isinstance(n_docs, Column) else F.lit(float(n_docs))
-    dfreq = document_frequency(tokens, vocab, id_col)
-    weights = dfreq.select("term", idf_value(n_docs_col, F.col("df")).alias("idf"))
-    in_vocab = tokens.join(F.broadcast(weights), on="term", how="inner")
-    per_doc = Window.partitionBy(id_col)
-    return in_vocab.select(
-        id_col,
-        "term",
-        (F.col("n") / F.sum("n").over(per_doc) * F.col("idf")).alias("tfidf"),
-    )
+    rows = vocab.collect()
+    if not rows:
+        return documents.select(id_col, F.lit("").alias("term"), F.lit(0.0).alias("tfidf")).where(F.lit(False))
+    weighted = documents
+    for stage in weighting_stages([r.term for r in rows], [r.idf for r in rows], "terms", "_tfidf"):
+        weighted = stage.transform(weighted)
+    vector = weighted.select(id_col, F.unwrap_udt("_tfidf").alias("v"))
+    entries = vector.select(id_col, F.explode(F.arrays_zip("v.indices", "v.values")).alias("e"))
+    names = F.lit([r.term for r in rows])
+    return entries.select(id_col, F.element_at(names, F.col("e.indices") + 1).alias("term"), F.col("e.values").alias("tfidf"))
 
 
 def standardise_stats(tfidf: DataFrame, vocab: DataFrame, n_docs: int) -> DataFrame:
@@ -168,11 +193,9 @@ def fit_feature_stages(
     idf = [math.log(1.0 + n_docs / r.df) for r in rows]
     if not terms:
         terms, idf = ["\u0000"], [0.0]
-    cv = CountVectorizerModel.from_vocabulary(terms, inputCol="_terms", outputCol="_counts")
-    tf = Normalizer(inputCol="_counts", outputCol="_tf", p=1.0)
-    weigh = ElementwiseProduct(inputCol="_tf", outputCol="_tfidf", scalingVec=Vectors.dense(idf))
+    weighting = weighting_stages(terms, idf, "_terms", "_tfidf")
     prepared = train
-    for stage in [*tok, cv, tf, weigh]:
+    for stage in [*tok, *weighting]:
         prepared = stage.transform(prepared)
     scaler = StandardScaler(inputCol="_tfidf", outputCol=features_col, withMean=False, withStd=True).fit(prepared)
-    return [*tok, cv, tf, weigh, scaler], terms
+    return [*tok, *weighting, scaler], terms

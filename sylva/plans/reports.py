@@ -31,19 +31,22 @@ def vocabulary_select(spark: SparkSession, tables_dir: str) -> DataFrame:
     return features.vocabulary(token_table(spark, tables_dir))
 
 
+def _weighted_terms(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, int]:
+    """TF-IDF rows, their vocabulary and the number of clean records, from one run of the cleaning rules."""
+    docs = materialise(features.document_terms(clean_docs(spark, tables_dir), "combined_text", features.english_stop_words()))
+    n_docs = docs.count()
+    vocab = materialise(features.weighted_vocabulary(docs, n_docs))
+    return features.tfidf_rows(docs, vocab), vocab, n_docs
+
+
 def tfidf_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """TF-IDF weight of every vocabulary term present in each clean record."""
-    tokens = materialise(token_table(spark, tables_dir))
-    n_docs = cleaning.clean_theses(spark, tables_dir).count()
-    return features.tfidf_rows(tokens, features.vocabulary(tokens), n_docs)
+    return _weighted_terms(spark, tables_dir)[0]
 
 
 def feature_standardise(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-term mean and standard deviation of TF-IDF weights over all clean records."""
-    tokens = materialise(token_table(spark, tables_dir))
-    n_docs = cleaning.clean_theses(spark, tables_dir).count()
-    vocab = features.vocabulary(tokens)
-    return features.standardise_stats(features.tfidf_rows(tokens, vocab, n_docs), vocab, n_docs)
+    return features.standardise_stats(*_weighted_terms(spark, tables_dir))
 
 
 def frequent_terms_approx(spark: SparkSession, tables_dir: str, support: float = 0.001) -> DataFrame:

@@ -44,16 +44,22 @@ def test_tfidf_and_standardise_match_brute_force(spark):
     v = [r.term for r in vocab.orderBy("rank").collect()]
     assert v == ["species", "forest", "habitat"]
     n_docs = docs.count()
-    got = {(r.rec_id, r.term): r.tfidf for r in features.tfidf_rows(tokens, vocab, n_docs).collect()}
+    terms = features.document_terms(docs, "combined_text", stops)
+    weighted = features.weighted_vocabulary(terms, n_docs, min_times=2, max_tokens=3)
+    tfidf = features.tfidf_rows(terms, weighted)
+    got = {(r.rec_id, r.term): r.tfidf for r in tfidf.collect()}
+    assert "Exchange" not in tfidf._jdf.queryExecution().executedPlan().toString()
+    assert not features.tfidf_rows(terms, weighted.limit(0)).collect()
     counts = {rid: _brute_tokens(t, set(stops)) for rid, t in docs.collect()}
     df = {t: sum(1 for c in counts.values() if c[t]) for t in v}
+    assert len(got) == sum(1 for c in counts.values() for t in v if c[t])
     for rid, c in counts.items():
         total = sum(c[t] for t in v)
         for t in v:
             if c[t]:
                 want = c[t] / total * math.log(1 + n_docs / df[t])
                 assert abs(got[(rid, t)] - want) < 1e-12
-    stats = {r.term: (r.mean, r.sd) for r in features.standardise_stats(features.tfidf_rows(tokens, vocab, n_docs), vocab, n_docs).collect()}
+    stats = {r.term: (r.mean, r.sd) for r in features.standardise_stats(tfidf, weighted, n_docs).collect()}
     for t in v:
         col = np.array([got.get((rid, t), 0.0) for rid in counts])
         assert abs(stats[t][0] - col.mean()) < 1e-12 and abs(stats[t][1] - col.std(ddof=1)) < 1e-12
