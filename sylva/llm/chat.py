@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from sylva.session import ship_package
 
 START, END = "<|im_start|>", "<|im_end|>\n"
-TURN = re.compile(r"<\|im_start\|>((?:(?!<\|im_start\|>|<\|im_end\|>)[^\n])*)\n((?:(?!<\|im_start\|>|<\|im_end\|>).)*)<\|im_end\|>\n", re.DOTALL)
 TRAINED_ROLE = "assistant"
 SEGMENT_CHARS = 1 << 20
 
@@ -43,11 +42,13 @@ def parse(rendered: str) -> list[tuple[str, str, int, int]]:
     """Role, text and span of the written text of every turn; text outside the grammar is an error."""
     turns, at = [], 0
     while at < len(rendered):
-        turn = TURN.match(rendered, at)
-        if not turn:
+        head, line, end = at + len(START), rendered.find("\n", at), rendered.find(END.rstrip("\n"), at)
+        closed = rendered.startswith(START, at) and head <= line < end and rendered.startswith(END, end)
+        if not closed or rendered.find(START, head, end) >= 0:
             raise ValueError(f"no turn at character {at}")
-        turns.append((unescape(turn[1]).replace("\\n", "\n").replace("\\s", "\\"), unescape(turn[2]), *turn.span(2)))
-        at = turn.end()
+        role, text = rendered[head:line], rendered[line + 1 : end]
+        turns.append((unescape(role).replace("\\n", "\n").replace("\\s", "\\"), unescape(text), line + 1, end))
+        at = end + len(END)
     return turns
 
 

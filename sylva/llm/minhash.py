@@ -24,7 +24,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -44,6 +44,8 @@ BLOCK = 256
 BLOCK_BYTES = 8 << 20
 #: Signatures may fall short of the threshold by this many standard deviations before a pair is ruled out.
 SLACK = 5.0
+#: Sets of shingles that more than one row in this many has are sent to all tasks.
+COMMON = 1000
 
 
 def band_count(threshold: float) -> int:
@@ -175,8 +177,8 @@ def near_duplicates(
             partial(_sign, shingle=shingle, bands=bands), "id long, n long, set_a long, set_b long, bands array<long>"
         )
     )
-    sets = signed.where("n > 0").groupBy("set_a", "set_b").agg(F.min("id").alias("node")).where("node is not null")
-    members = signed.drop("bands").join(sets, ["set_a", "set_b"], "left")
+    sets = signed.where("n > 0").groupBy("set_a", "set_b").agg(F.min("id").alias("node"), F.count("*").alias("copies"))
+    sets = sets.where("node is not null")
     nodes = signed.where("n > 0").join(sets, (signed.id == sets.node) & (signed.set_a == sets.set_a), "left_semi")
     nodes = nodes.select(F.col("id").alias("node"), "bands")
 
@@ -229,10 +231,17 @@ def near_duplicates(
     links = links.unionByName(confirmed(pairs))
 
     components = connected_components(links, "u", "v")
-    return members.join(components, "node", "left").select(
-        F.col("id").alias(id_col),
-        F.col("n").alias("n_shingles"),
-        F.coalesce("component", "node", "id").alias("component_id"),
+    placed = sets.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    placed = materialise(placed.select("set_a", "set_b", "component", "copies"))
+    # fewer than COMMON sets can each hold more than this share of all rows, so they may be broadcast
+    common = F.col("copies") * COMMON > signed.count()
+    rows, keys = signed.select("id", "n", "set_a", "set_b"), ["set_a", "set_b"]
+    widespread = F.broadcast(placed.where(common))
+    others = rows.where("n > 0").join(widespread, keys, "left_anti").join(placed.where(~common), keys, "left")
+    wordless = rows.where("n = 0").withColumn("component", F.lit(None).cast("long"))
+    members = [part.select("id", "n", "component") for part in (rows.join(widespread, keys), others, wordless)]
+    return reduce(DataFrame.unionByName, members).select(
+        F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component_id")
     )
 
 
