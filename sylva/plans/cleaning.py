@@ -9,14 +9,11 @@ named like the tables; the test suite compares both.
 
 from __future__ import annotations
 
-import datetime as dt
-from copy import deepcopy
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sylva.operators import cleaning as ops
-from sylva.sources import csv_files, tables
+from sylva.sources import csv_files, tables, versions
 
 
 def clean_theses(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -63,18 +60,13 @@ def write_clean_theses(spark: SparkSession, tables_dir: str, out_dir: str) -> Da
     replace those of earlier versions, whose files stay where they are.
     Returns the per-institution drop report.
     """
-    version = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S.%f}"
-    clean_theses(spark, tables_dir).write.partitionBy("institution").parquet(f"{out_dir.rstrip('/')}/version={version}")
+    versions.write_version(clean_theses(spark, tables_dir), out_dir)
     return clean_drop_report(spark, tables_dir)
 
 
 def written_clean_theses(spark: SparkSession, out_dir: str) -> DataFrame:
     """The records that ``write_clean_theses`` wrote last for each institution."""
-    written = spark.read.schema(deepcopy(ops.CLEAN_SCHEMA).add("version", "string")).parquet(out_dir)
-    # reads no more than the folder names; one row per institution
-    latest = written.groupBy("institution").agg(F.max("version").alias("latest"))
-    current = F.col("institution").eqNullSafe(F.col("name")) & (F.col("version") == F.col("latest"))
-    return written.join(F.broadcast(latest.withColumnRenamed("institution", "name")), current).select(*ops.CLEAN_COLUMNS)
+    return versions.read_latest(spark, out_dir, ops.CLEAN_SCHEMA)
 
 
 def pool_clean_files(spark: SparkSession, folder: str) -> DataFrame:

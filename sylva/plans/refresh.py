@@ -7,10 +7,10 @@ Usage::
 
 The classified table is partitioned by institution.  Every run recomputes
 the classification of the whole current harvest with the given model and
-replaces exactly the institution partitions it produced (dynamic partition
-overwrite), so a rerun on unchanged input leaves the table unchanged, new
-harvest rows add or replace only their records, and a run stopped midway
-and started again ends in the same table.  The per-institution EEE and
+writes it as a new version, which replaces exactly the institutions that it
+holds when ``classified_table`` reads the table.  So a rerun on unchanged
+input leaves the table unchanged, new harvest rows add or replace only their
+records, and a run stopped midway and started again ends in the same table.  The per-institution EEE and
 other counts are returned and printed.
 """
 
@@ -19,28 +19,31 @@ from __future__ import annotations
 import argparse
 import hashlib
 import os
+from copy import deepcopy
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
+from sylva.operators.cleaning import CLEAN_SCHEMA
 from sylva.operators.reports import class_summary
 from sylva.plans import cleaning, sampling, training
-from sylva.session import materialise
 from sylva.session import workspace_path
-from sylva.streaming.harvest import SCORED_COLUMNS
+from sylva.sources import versions
+
+SCORED_SCHEMA = deepcopy(CLEAN_SCHEMA).add("prob_eee", "double").add("category", "string")
 
 
 def refresh(spark: SparkSession, tables_dir: str, model_path: str, out_dir: str) -> DataFrame:
     """Clean, score and upsert; returns EEE and other counts per institution."""
     model = PipelineModel.load(model_path)
-    scored = materialise(training.score_clean(model, cleaning.clean_theses(spark, tables_dir)).select(*SCORED_COLUMNS))
-    (
-        scored.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("institution")
-        .parquet(out_dir)
-    )
-    return class_summary(scored)
+    scored = training.score_clean(model, cleaning.clean_theses(spark, tables_dir)).select(*SCORED_SCHEMA.fieldNames())
+    written = versions.write_version(scored, out_dir)
+    return class_summary(spark.read.schema(SCORED_SCHEMA).parquet(written))
+
+
+def classified_table(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The classified records as the refresh runs left them."""
+    return versions.read_latest(spark, out_dir, SCORED_SCHEMA)
 
 
 def refresh_classified_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -50,7 +53,7 @@ def refresh_classified_corpus(spark: SparkSession, tables_dir: str) -> DataFrame
     digest = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:16]
     out_dir = workspace_path(spark, "classified", digest)
     refresh(spark, tables_dir, model_path, out_dir)
-    return spark.read.parquet(out_dir).select(*SCORED_COLUMNS)
+    return classified_table(spark, out_dir)
 
 
 def main(argv: list[str] | None = None) -> None:

@@ -27,8 +27,7 @@ from sylva.operators import sampling as sampler
 from sylva.operators import tuning
 from sylva.operators.reports import class_summary
 from sylva.plans import cleaning, sampling
-from sylva.session import materialise
-from sylva.session import hadoop_path, input_snapshot, qualified_path, workspace_path
+from sylva.session import input_snapshot, materialise, move_into_place, qualified_path, workspace_path
 from sylva.sources.tables import table_path
 
 STORE_FORMAT = "3"
@@ -68,9 +67,7 @@ def stored_table(spark: SparkSession, path: str, build) -> DataFrame:
     if not _exists(spark, os.path.join(path, "_SUCCESS")):
         fresh = f"{path}-{uuid.uuid4().hex}"
         build().write.parquet(fresh)
-        location, store = hadoop_path(spark, fresh)
-        if _exists(spark, path) or not store.rename(location, hadoop_path(spark, path)[0]):
-            return spark.read.parquet(fresh)  # another job was faster
+        return spark.read.parquet(move_into_place(spark, fresh, path))
     return spark.read.parquet(path)
 
 
@@ -145,8 +142,9 @@ def fit_and_save(
 
     def saved() -> PipelineModel:
         model = ml.fit_classifier(split, penalty, mixture)
-        model.write().overwrite().save(os.path.join(path, "pipeline"))
-        return model
+        fresh = os.path.join(path, f"pipeline-{uuid.uuid4().hex}")
+        model.save(fresh)
+        return PipelineModel.load(move_into_place(spark, fresh, os.path.join(path, "pipeline")))
 
     # the held-out evaluation and the final refit are independent Spark jobs
     with ThreadPoolExecutor(max_workers=2) as pool:
@@ -166,9 +164,7 @@ def fit_and_save(
         "mixture": mixture,
         **metrics,
     }
-    meta = spark.createDataFrame([row], METADATA_SCHEMA)
-    meta.write.mode("overwrite").parquet(os.path.join(path, "metadata"))
-    return spark.read.parquet(os.path.join(path, "metadata"))
+    return stored_table(spark, os.path.join(path, "metadata"), lambda: spark.createDataFrame([row], METADATA_SCHEMA))
 
 
 def train_classifier(spark: SparkSession, tables_dir: str, seed: int = sampling.DEFAULT_SEED) -> DataFrame:
@@ -270,6 +266,7 @@ def scored_corpus(spark: SparkSession, tables_dir: str, seed: int = sampling.DEF
 
 def write_score_corpus(spark: SparkSession, tables_dir: str, out_dir: str, seed: int = sampling.DEFAULT_SEED) -> DataFrame:
     """Batch job: write classified records per institution; return EEE/other counts."""
-    scored = scored_corpus(spark, tables_dir, seed)
+    scored = score_corpus(spark, tables_dir, seed)
     scored.write.partitionBy("institution").parquet(out_dir)
-    return class_summary(scored)
+    # the counts need two columns of what was written, not the model again
+    return class_summary(spark.read.schema(scored.schema).parquet(out_dir))

@@ -95,6 +95,12 @@ def qualified_path(spark: SparkSession, path: str) -> str:
     return store.makeQualified(location).toString()
 
 
+def move_into_place(spark: SparkSession, fresh: str, path: str) -> str:
+    """Rename the finished folder ``fresh`` to ``path`` unless another job was faster; return where it lies now."""
+    (source, store), (target, _) = hadoop_path(spark, fresh), hadoop_path(spark, path)
+    return path if not store.exists(target) and store.rename(source, target) else fresh
+
+
 def input_snapshot(spark: SparkSession, paths: list[str]) -> str:
     """Names, sizes and times of all files at and below ``paths``, one line each; it changes when an input does."""
     lines = []

@@ -87,14 +87,12 @@ def _run(writer, checkpoint: str, once: bool = True):
 
 
 def write_changes(batch: DataFrame, batch_id: int, path: str) -> None:
-    """Write one micro-batch's updated rows as partition ``batch_id`` of a change log."""
-    (
-        batch.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
-        .parquet(path)
-    )
+    """Add one micro-batch's updated rows to a change log as partition ``batch_id``.
+
+    A batch that is run again after a failure has the same rows, so a second
+    copy of them changes nothing for ``current_from_changes``.
+    """
+    batch.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint")).write.mode("append").partitionBy("batch_id").parquet(path)
 
 
 def current_from_changes(spark: SparkSession, path: str, keys: list[str], schema_cols: list[str]) -> DataFrame:

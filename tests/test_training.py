@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import shutil
+
 import pytest
+from compare import spark_rows
 from pyspark.ml import PipelineModel
 
 from sylva.operators import model
-from sylva.plans import training
+from sylva.plans import refresh, review, training
 
 FIELD = {"EEE": ["forest", "river", "species"], "other": ["market", "novel", "engine"]}
 
@@ -57,3 +60,31 @@ def test_top_terms_of_each_direction(spark, store):
 def test_predicted_class_needs_more_than_half(spark):
     probs = spark.createDataFrame([(0.5,), (0.500001,), (0.2,)], "p double")
     assert [r[0] for r in probs.select(model.predicted(probs["p"])).collect()] == ["other", "EEE", "other"]
+
+
+def test_refresh_replaces_the_institutions_it_finds(spark, store, data_root, tmp_path):
+    tables, out, pipeline = tmp_path / "tables", str(tmp_path / "classified"), f"{store[0]}/pipeline"
+    tables.mkdir()
+    for name in ["theses", "institutions"]:
+        shutil.copyfile(f"{data_root}/sf0.001/{name}.parquet", tables / f"{name}.parquet")
+    scored = training.score_clean(PipelineModel.load(pipeline), training.cleaning.clean_theses(spark, str(tables)))
+    columns = refresh.SCORED_SCHEMA.fieldNames()
+    expected = spark_rows(scored, columns)
+    for _ in range(2):  # a second run leaves the table unchanged
+        counts = {r.institution: (r.n, r.n_eee + r.n_other) for r in refresh.refresh(spark, str(tables), pipeline, out).collect()}
+        assert spark_rows(refresh.classified_table(spark, out), columns) == expected
+        assert counts.pop(None) == (len(expected), len(expected)) == tuple(map(sum, zip(*counts.values())))
+    (tmp_path / "classified" / "_stopped" / "institution=X").mkdir(parents=True)  # what a job stopped midway leaves
+    assert refresh.classified_table(spark, out).count() == len(expected)
+
+
+def test_uncertain_queue_leaves_out_reviewed_records(spark, tables_dir, monkeypatch):
+    monkeypatch.setattr(training, "saved_model", lambda *_: None)
+    monkeypatch.setattr(review, "score", lambda _, docs: docs.withColumn("prob_eee", docs["rec_id"] % 100 / 100))
+    queues = review.review_queues(spark, tables_dir).collect()
+    assert queues
+    for r in queues:
+        assert (r.queue == "uncertain") == (20 < r.rec_id % 100 < 80) and r.prob_eee == r.rec_id % 100 / 100
+    named = {r.rec_id for r in review.current_review_labels(spark, tables_dir).collect()}
+    left = {r.rec_id for r in review.unreviewed_uncertain(spark, tables_dir).collect()}
+    assert left == {r.rec_id for r in queues if r.queue == "uncertain"} - named
