@@ -78,13 +78,12 @@ def test_refresh_replaces_the_institutions_it_finds(spark, store, data_root, tmp
     assert refresh.classified_table(spark, out).count() == len(expected)
 
 
-def test_uncertain_queue_leaves_out_reviewed_records(spark, tables_dir, monkeypatch):
-    monkeypatch.setattr(training, "saved_model", lambda *_: None)
-    monkeypatch.setattr(review, "score", lambda _, docs: docs.withColumn("prob_eee", docs["rec_id"] % 100 / 100))
-    queues = review.review_queues(spark, tables_dir).collect()
-    assert queues
-    for r in queues:
-        assert (r.queue == "uncertain") == (20 < r.rec_id % 100 < 80) and r.prob_eee == r.rec_id % 100 / 100
-    named = {r.rec_id for r in review.current_review_labels(spark, tables_dir).collect()}
-    left = {r.rec_id for r in review.unreviewed_uncertain(spark, tables_dir).collect()}
-    assert left == {r.rec_id for r in queues if r.queue == "uncertain"} - named
+def test_uncertain_queue_leaves_out_reviewed_records(spark, monkeypatch):
+    scored = spark.range(101).selectExpr(
+        "id rec_id", "'A' institution", "'t' title", "'a' abstract", "id / 100 prob_eee", "false is_geo", "false is_social"
+    )
+    monkeypatch.setattr(review, "ambiguous_scored", lambda *_: scored)
+    monkeypatch.setattr(review, "named_reviews", lambda *_: spark.createDataFrame([(30,), (30,), (50,), (90,)], "rec_id long"))
+    queues = {r.rec_id: r.queue for r in review.review_queues(spark, "").collect()}
+    assert queues == {i: "uncertain" if 20 < i < 80 else "confident" for i in range(101)}
+    assert sorted(r.rec_id for r in review.unreviewed_uncertain(spark, "").collect()) == [i for i in range(21, 80) if i not in (30, 50)]
