@@ -108,3 +108,10 @@ def test_stream_follows_a_replaced_table(spark, data_root, tmp_path):
     shutil.copyfile(f"{data_root}/sf0.01/theses.parquet", tmp_path / "theses.parquet")
     second = harvest.incremental_clean_stream(spark, str(tmp_path)).count()
     assert second == clean_plans.clean_theses(spark, str(tmp_path)).count() > first
+
+
+def test_repeated_batches_leave_the_change_log_as_it_was(spark, tmp_path):
+    log = str(tmp_path / "changes")
+    for batch_id, rows in [(0, [(1, "a"), (2, "b")]), (1, [(2, "c")]), (1, [(2, "c")])]:
+        harvest.write_changes(spark.createDataFrame(rows, "k long, v string"), batch_id, log)
+    assert {tuple(r) for r in harvest.current_from_changes(spark, log, ["k"], ["k", "v"]).collect()} == {(1, "a"), (2, "c")}

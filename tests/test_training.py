@@ -62,16 +62,21 @@ def test_predicted_class_needs_more_than_half(spark):
     assert [r[0] for r in probs.select(model.predicted(probs["p"])).collect()] == ["other", "EEE", "other"]
 
 
-def test_refresh_replaces_the_institutions_it_finds(spark, store, data_root, tmp_path):
-    tables, out, pipeline = tmp_path / "tables", str(tmp_path / "classified"), f"{store[0]}/pipeline"
+def test_refresh_replaces_the_institutions_it_finds(spark, data_root, tmp_path, monkeypatch):
+    def score(_, clean):
+        return clean.selectExpr("*", "rec_id % 2 / 1D prob_eee", "if(rec_id % 2 = 1, 'EEE', 'other') category")
+
+    monkeypatch.setattr(PipelineModel, "load", lambda _: None)
+    monkeypatch.setattr(training, "score_clean", score)
+    tables, out = tmp_path / "tables", str(tmp_path / "classified")
     tables.mkdir()
     for name in ["theses", "institutions"]:
         shutil.copyfile(f"{data_root}/sf0.001/{name}.parquet", tables / f"{name}.parquet")
-    scored = training.score_clean(PipelineModel.load(pipeline), training.cleaning.clean_theses(spark, str(tables)))
+    scored = score(None, training.cleaning.clean_theses(spark, str(tables)))
     columns = refresh.SCORED_SCHEMA.fieldNames()
     expected = spark_rows(scored, columns)
     for _ in range(2):  # a second run leaves the table unchanged
-        counts = {r.institution: (r.n, r.n_eee + r.n_other) for r in refresh.refresh(spark, str(tables), pipeline, out).collect()}
+        counts = {r.institution: (r.n, r.n_eee + r.n_other) for r in refresh.refresh(spark, str(tables), "any model", out).collect()}
         assert spark_rows(refresh.classified_table(spark, out), columns) == expected
         assert counts.pop(None) == (len(expected), len(expected)) == tuple(map(sum, zip(*counts.values())))
     (tmp_path / "classified" / "_stopped" / "institution=X").mkdir(parents=True)  # what a job stopped midway leaves
