@@ -3,7 +3,8 @@
 Usage::
 
     spark-submit -m sylva.plans.refresh --tables <input folder> \\
-        --model <saved pipeline folder> --out <classified table folder>
+        --model <saved pipeline folder> --out <classified table folder> \\
+        [--csv <new folder for one CSV file per institution>]
 
 The classified table is partitioned by institution.  Every run recomputes
 the classification of the whole current harvest with the given model and
@@ -29,6 +30,7 @@ from sylva.operators.reports import class_summary
 from sylva.plans import cleaning, sampling, training
 from sylva.session import workspace_path
 from sylva.sources import versions
+from sylva.sources.csv_files import write_csv_per_value
 
 SCORED_SCHEMA = deepcopy(CLEAN_SCHEMA).add("prob_eee", "double").add("category", "string")
 
@@ -61,9 +63,12 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--tables", required=True, help="folder holding the input tables")
     parser.add_argument("--model", required=True, help="saved classifier pipeline")
     parser.add_argument("--out", required=True, help="classified table folder")
+    parser.add_argument("--csv", help="new folder for the classified records as one CSV file per institution")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName("sylva-refresh").getOrCreate()
     refresh(spark, args.tables, args.model, args.out).show(1000, truncate=False)
+    if args.csv:
+        write_csv_per_value(classified_table(spark, args.out), "institution", args.csv)
 
 
 if __name__ == "__main__":

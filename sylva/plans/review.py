@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sylva.operators import reports, reviews
@@ -128,23 +128,26 @@ def ambiguous_scored(spark: SparkSession, tables_dir: str, seed: int = sampling.
     return score(model, amb).drop("combined_text")
 
 
+def review_order() -> list[Column]:
+    """Queue by queue, the surest records of the confident queue first, the least likely of the uncertain one."""
+    p = F.col("prob_eee")
+    return [F.col("queue"), F.when(F.col("queue") == "confident", -p).otherwise(p), F.col("rec_id")]
+
+
 def review_queues(spark: SparkSession, tables_dir: str, seed: int = sampling.DEFAULT_SEED) -> DataFrame:
     """Confident and uncertain review queues of ambiguous records, in review order."""
-    queues = reports.review_queues(ambiguous_scored(spark, tables_dir, seed))
-    order = F.when(F.col("queue") == "confident", -F.col("prob_eee")).otherwise(F.col("prob_eee"))
-    return queues.orderBy(F.col("queue"), order, F.col("rec_id"))
+    return reports.review_queues(ambiguous_scored(spark, tables_dir, seed)).orderBy(*review_order())
 
 
 def write_review_queues(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
-    """Batch job: one review folder (CSV, header) per queue.
+    """Batch job: one review file (CSV, header) per queue, each in a folder of the queue's name.
 
-    The queues are range-partitioned by their sort, so the part files of a
-    folder, read in name order, list the queue in review order; writing
-    them in parallel keeps a large queue off a single task.
+    Only a queue of more than a million records is cut into several files,
+    which list it in review order when read by name.
     """
-    queues = materialise(review_queues(spark, tables_dir))
+    queues = materialise(reports.review_queues(ambiguous_scored(spark, tables_dir)))
     for q in ("confident", "uncertain"):
-        csv_files.write_csv(queues.where(F.col("queue") == q), f"{out_dir.rstrip('/')}/{q}")
+        csv_files.write_sorted_csv(queues.where(F.col("queue") == q), f"{out_dir.rstrip('/')}/{q}", review_order())
 
 
 def unreviewed_uncertain(spark: SparkSession, tables_dir: str, seed: int = sampling.DEFAULT_SEED) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -43,10 +43,36 @@ WRITE_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
 
+#: Rows that a file for people holds at most; common spreadsheets take 1,048,576.
+ROWS_PER_FILE = 1_000_000
 
-def write_csv(df: DataFrame, folder: str, partition_by: list[str] = ()) -> None:
-    """Write ``df`` into a new folder of CSV files that ``read_pooled`` reads back unchanged."""
-    df.write.options(**WRITE_OPTIONS).partitionBy(*partition_by).csv(folder)
+
+def write_csv(df: DataFrame, folder: str, partition_by: list[str] = (), rows_per_file: int = 0) -> None:
+    """Write ``df`` into a new folder of CSV files that ``read_pooled`` reads back unchanged (0: files of any size)."""
+    df.write.options(**WRITE_OPTIONS, maxRecordsPerFile=rows_per_file).partitionBy(*partition_by).csv(folder)
+
+
+def write_sorted_csv(df: DataFrame, folder: str, order: list[Column], rows_per_file: int = ROWS_PER_FILE) -> None:
+    """Write ``df`` in ``order`` as one CSV file, or as several in name order when it has more than ``rows_per_file`` rows.
+
+    ``df`` is read twice, so it should be materialised or cheap.
+    """
+    n_files = max(1, -(-df.count() // rows_per_file))
+    write_csv(df.repartitionByRange(n_files, *order).sortWithinPartitions(*order), folder)
+
+
+def write_csv_per_value(df: DataFrame, by: str, folder: str, rows_per_file: int = ROWS_PER_FILE) -> None:
+    """Write one CSV file for every value of ``by``, in a folder ``by_<column>=<value>``; the column stays in the file.
+
+    A value with more than ``rows_per_file`` rows is dealt over several
+    tasks and files, so no task writes all of a very common value.
+    Null is a value; an empty table gives no files.  ``df`` is read twice.
+    """
+    value, files = f"by_{by}", "files_of_value"
+    sizes = df.groupBy(F.col(by).alias(value)).agg(F.ceil(F.count(F.lit(1)) / rows_per_file).alias(files))
+    dealt = df.join(sizes, F.col(by).eqNullSafe(F.col(value)))
+    file = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.col(files))
+    write_csv(dealt.repartition(F.col(value), file).drop(files), folder, [value], rows_per_file)
 
 
 def _header(spark: SparkSession, path: str) -> str | None:

@@ -5,8 +5,10 @@ from __future__ import annotations
 import datetime as dt
 import os
 import tempfile
+from collections import Counter
 
 from pyspark.sql import Row
+from pyspark.sql import functions as F
 
 from sylva.operators import reviews
 from sylva.sources import csv_files, pages
@@ -25,6 +27,33 @@ def test_csv_round_trip(spark, scratch):
     assert sorted(map(tuple, found.collect())) == [*((i, t, T0) for i, t in enumerate(texts)), (100, "only title", None)]
 
 
+def test_one_file_per_value(spark, scratch):
+    folder = tempfile.mkdtemp(dir=scratch)
+    # made up: "A b" is the common value, null and a value with a slash have one row each
+    rows = [*((i, "A b") for i in range(50)), *((i, "C") for i in range(50, 55)), (55, None), (56, "x/y"), (56, "x/y")]
+    table = spark.createDataFrame(rows, "rec_id long, institution string")
+    csv_files.write_csv_per_value(table, "institution", f"{folder}/whole")
+    csv_files.write_csv_per_value(table, "institution", f"{folder}/cut", rows_per_file=10)
+    for name, common in (("whole", {1}), ("cut", range(5, 11))):
+        files = csv_files.list_files(spark, f"{folder}/{name}")
+        per_value = Counter(os.path.basename(os.path.dirname(f)) for f in files)
+        assert len(per_value) == 4 and per_value.pop("by_institution=A b") in common and set(per_value.values()) == {1}
+        found = csv_files.conform(csv_files.read_pooled(spark, f"{folder}/{name}"), table.schema)
+        assert Counter(map(tuple, found.collect())) == Counter(rows)
+    csv_files.write_csv_per_value(table.limit(0), "institution", f"{folder}/empty")
+    assert csv_files.list_files(spark, f"{folder}/empty") == []
+
+
+def test_sorted_files(spark, scratch):
+    folder = tempfile.mkdtemp(dir=scratch)
+    table = spark.range(100).repartition(7)
+    for name, limit, n_files in (("one", 100, 1), ("three", 40, 3)):
+        csv_files.write_sorted_csv(table, f"{folder}/{name}", [F.desc("id")], limit)
+        files = csv_files.list_files(spark, f"{folder}/{name}")
+        lines = [line.strip() for f in files for line in open(f.removeprefix("file:")) if line != "id\n"]
+        assert len(files) == n_files and lines == [str(i) for i in reversed(range(100))]
+
+
 def test_no_files(spark, scratch):
     folder = tempfile.mkdtemp(dir=scratch)
     open(os.path.join(folder, "empty.csv"), "w").close()

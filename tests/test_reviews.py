@@ -79,7 +79,8 @@ def test_review_queue_files_keep_review_order(spark, data_root, scratch):
     review.write_review_queues(spark, tables, out)
     expected = review.review_queues(spark, tables)
     for q in ("confident", "uncertain"):
-        files = sorted(glob.glob(os.path.join(out, q, "part-*.csv")))
+        files = glob.glob(os.path.join(out, q, "part-*.csv"))
+        assert len(files) == 1
         got = []
         for f in files:
             # a multi-line read keeps a file in one partition, in file order
