@@ -9,8 +9,10 @@ import uuid
 import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 
+from sylva.llm import maxent
 from sylva.llm.chat import digest_chats, format_chats, parse, render
 from sylva.llm.maxent import score_texts
 from sylva.llm.minhash import near_duplicates
@@ -78,6 +80,23 @@ def test_model_scores(make_docs, odd_docs, no_docs):
     assert score_texts(no_docs).count() == 0
 
 
+def test_model_learns_which_word_follows():
+    """The choices of a token are proper distributions, and training tells two successors of different contexts apart."""
+    text = b"red apple then green pear then " * 200
+    words, groups = maxent.tokens(text)
+    assert groups[-1] == maxent.GROUPS - 1 and groups[:-1].max() < maxent.GROUPS - 1
+    one, two = maxent.contexts(words)
+    trainer = maxent.Trainer(1 << 17)  # more rows than 16 bits can number
+    for _ in range(20):
+        trainer.step(one, two, groups)
+    rows, outcomes = maxent.choices(one, two, groups, 1 << 17)
+    assert rows.shape == (2 * len(words), 4) and rows.max() < 1 << 17
+    logs = maxent.log_probabilities(trainer.weights, rows)
+    assert np.exp(logs).sum(axis=1) == pytest.approx(1, abs=1e-4)
+    assert logs[np.arange(len(outcomes)), outcomes][2:-1].min() > math.log(0.5)
+    assert trainer.seen.sum() == 20 * rows.size
+
+
 def test_archive_round_trip(spark):
     # pages made up for the test; 3 and 5 repeat page 1, 4 repeats a short page
     long = "<html>é" + "x" * 200
