@@ -1,15 +1,19 @@
 """Weak labels from keyword rules, and labels from department lists.
 
 The lexicon is a rules table (a few hundred patterns at most).  It is read
-once on the driver, its size checked, and turned into Column expressions:
-every pattern becomes a JVM-side ``rlike`` inside whole-stage code
-generation, so no Python runs per record and no records x patterns cross
-join is ever built.
+once on the driver, its size checked, and turned into Column expressions.
+One regular expression finds the words of a record at which any pattern can
+begin; only the patterns that such a word admits are tried on their own.  No
+Python runs per record and no records x patterns cross join is ever built.
 """
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
+from functools import reduce
+from itertools import groupby
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -77,11 +81,45 @@ def pattern_matches(text: Column, pattern: str) -> Column:
     return text.rlike(pattern)
 
 
-def matched_terms(text: Column, rules: list[Rule]) -> Column:
-    """Array of the term ids whose pattern occurs in ``text`` (each id once)."""
-    if not rules:
-        return F.array().cast("array<bigint>")
-    return F.array_compact(F.array(*[F.when(pattern_matches(text, r.pattern), F.lit(r.term_id)) for r in rules]))
+def any_literal(literals: set[str]) -> str:
+    """A regular expression for the longest of ``literals`` that occurs at a place.
+
+    Common beginnings are factored out, so a place is given up at the first
+    character that fits none of them.
+    """
+    branches = [
+        re.escape(first) + any_literal({literal[1:] for literal in same})
+        for first, same in groupby(sorted(literals - {""}), key=lambda literal: literal[0])
+    ]
+    if not branches:
+        return ""
+    return "(?:" + "|".join(branches + [""] * ("" in literals)) + ")"
+
+
+def with_matched_terms(records: DataFrame, text: str, rules: list[Rule]) -> DataFrame:
+    """``records`` with ``matched``: the ids of the rules whose pattern occurs in column ``text``, each once.
+
+    Patterns that start at a word boundary with literal characters share one
+    search for those characters.  A pattern that goes on after them is then
+    tried only on texts that have them.  Any other pattern is tried on every
+    text.  A null text matches nothing.
+    """
+    literals = {r.term_id: required_literal(r.pattern) for r in rules if r.pattern.startswith("\\b")}
+    shared = set(literals.values()) - {""}
+    found = F.col("_literals")
+
+    def occurs(rule: Rule) -> Column:
+        literal = literals.get(rule.term_id)
+        if not literal:
+            return pattern_matches(F.col(text), rule.pattern)
+        # the search reports the longest literal at a place, which stands for its own beginnings too
+        begins = reduce(or_, [F.array_contains(found, other) for other in sorted(shared) if other.startswith(literal)])
+        return begins if rule.pattern == "\\b" + literal else begins & F.col(text).rlike(rule.pattern)
+
+    search = F.lit("\\b(?=(" + any_literal(shared) + "))")
+    hits = F.array_distinct(F.regexp_extract_all(text, search, F.lit(1))) if shared else F.array().cast("array<string>")
+    terms = F.array(*[F.when(occurs(r), F.lit(r.term_id)) for r in rules]).cast("array<bigint>")
+    return records.withColumn("_literals", hits).withColumn("matched", F.array_compact(terms)).drop("_literals")
 
 
 def status_column(n_eee: Column, is_geo: Column, is_social: Column, is_general: Column) -> Column:
@@ -127,9 +165,7 @@ def weak_labels(clean: DataFrame, rules: list[Rule], keep: tuple[str, ...] = ())
         combine_text(F.col("title"), F.col("abstract")).alias("combined_text"),
     )
     lowered = with_text.withColumn("_lower", F.lower(F.col("combined_text")))
-    matched = lowered.withColumn("matched", matched_terms(F.col("_lower"), rules).cast("array<bigint>")).drop(
-        "_lower"
-    )
+    matched = with_matched_terms(lowered, "_lower", rules).drop("_lower")
     flagged = (
         matched.withColumn("n_eee", hits("eee").cast("int"))
         .withColumn("is_geo", hits("geology") > 0)

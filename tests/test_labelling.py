@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import re
+
 from compare import assert_same, duck
 from pyspark.sql import functions as F
 
@@ -61,3 +63,25 @@ def test_word_boundary_needs_whole_word_start(spark):
     got = dict(labels.weak_labels(clean, rules).select("rec_id", "n_eee").collect())
     assert got == {1: 2, 2: 0}
     assert clean.select(F.lit(1)).count() == 2
+
+
+def test_shared_search_equals_one_search_per_pattern(spark):
+    patterns = [
+        r"\bbiodivers", r"\bbiodiversity\s+offset", r"\bbio", r"\btumou?r", r"\bco-management", r"\bland\s+claim",
+        r"\bland", r"\blandscape", r"\bc\+\+", r"coral|reef", r"reef", r"\b(?:fish|fowl)", r"\bab*c", r"\baba", r"^soil",
+    ]
+    texts = [
+        "biodiversity offset", "biodiversity  offsets and land", "a biodiverse landscape", "biology", "antibiotic tumor",
+        "tumour", "tumo", "co-management of land\nclaims", "comanagement", "island claim", "c++ code", "corals", "a reef",
+        "fowl play", "ac abbbc", "ababa", "soil", "wet soil", "", " ", "landlandscape land-landscape", "éland _land", None,
+    ]
+    rules = [labels.Rule(i, "eee", "regex", pattern) for i, pattern in enumerate(patterns)]
+    frame = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
+    got = {r.id: r.matched for r in labels.with_matched_terms(frame, "text", rules).collect()}
+    for i, text in enumerate(texts):
+        expected = [r.term_id for r in rules if text is not None and re.search(r.pattern, text, re.ASCII)]
+        if text and "é" in text:  # whether an accented letter is part of a word depends on the Java version
+            one_by_one = [F.coalesce(F.lit(text).rlike(r.pattern), F.lit(False)) for r in rules]
+            expected = [k for k, hit in enumerate(spark.range(1).select(*one_by_one).first()) if hit]
+        assert got[i] == expected, text
+    assert labels.with_matched_terms(frame, "text", []).where("size(matched) > 0").count() == 0
