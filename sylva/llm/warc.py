@@ -1,8 +1,8 @@
 """Web pages as WARC archives, written by many tasks and the same every time.
 
-Pages are dealt into fixed ranges of page ids and sorted within them.  Each
-range is written to files of its own, rolled over at a compressed size, one
-gzip member per record.  Headers, lengths and digests are made anew from the
+Pages are sorted by id and digest and cut into ranges of about equal size,
+whatever the gaps between ids.  Each range is written to files of its own,
+rolled over at a compressed size, one gzip member per record.  Headers, lengths and digests are made anew from the
 payload.  A page whose payload repeats that of a page with a smaller id
 becomes a revisit record.  Files are written under temporary names and
 renamed when complete; the manifest is written last, and an archive without
@@ -27,8 +27,9 @@ from pyspark.sql import functions as F
 from sylva.session import materialise, ship_package, workspace_path
 from sylva.sources.tables import table_path
 
-#: Page ids that share a range, and so bound the rows that one file group holds.
-RANGE = 4096
+#: Payload bytes, before compression, that one range and so one task holds.
+RANGE_BYTES = 64 << 20
+#: Compressed bytes after which a file is closed and the next one begun.
 FILE_BYTES = 32 << 20
 #: Shorter payloads are always written in full.
 LEAST_REPEATED = 100
@@ -60,11 +61,11 @@ def record(page_id: int | None, url: str, payload: bytes, refers_to: int | None,
     return head.encode() + block + b"\r\n\r\n"
 
 
-def _write_files(frames: Iterable[pd.DataFrame], folder: str, captured: str) -> Iterator[pd.DataFrame]:
-    """Write the sorted pages of whole ranges; a repeated payload is preceded by a row with its digest and the page that has it first."""
+def _write_files(frames: Iterable[pd.DataFrame], folder: str, captured: str, file_bytes: int) -> Iterator[pd.DataFrame]:
+    """Write the sorted pages of one range; a repeated payload is preceded by a row without html that names the page that has it first."""
     store, root = fs.FileSystem.from_uri(folder)
-    out, name, temporary, done, repeated, revisits = None, "", "", [], None, {}
-    current, roll, records = None, 0, 0
+    out, name, temporary, done, repeated, original = None, "", "", [], None, None
+    records = 0
 
     def close() -> None:
         size = out.tell()
@@ -78,47 +79,50 @@ def _write_files(frames: Iterable[pd.DataFrame], folder: str, captured: str) ->
     for frame in frames:
         for group, page, first, digest, url, html in zip(*(frame[c] for c in ("range", "page_id", "first", "digest", "url", "html"))):
             page = None if pd.isna(page) else int(page)
-            if page != repeated:
-                repeated, revisits = page, {}
             if html is None:
-                revisits[digest] = int(first)
+                repeated, original = (page, digest), int(first)
                 continue
-            if out and (group != current or out.tell() >= FILE_BYTES):
+            if out and out.tell() >= file_bytes:
                 close()
-                out, roll = None, (roll + 1 if group == current else 0)
+                out = None
             if not out:
-                current, records = group, 0
-                name = f"pages-{group:015d}-{roll:05d}.warc.gz"
+                records = 0
+                name = f"pages-{group:06d}-{len(done):05d}.warc.gz"
                 temporary = f"{root}/{name}.{uuid.uuid4().hex}.tmp"
                 out = store.open_output_stream(temporary, compression=None)
-            payload = html.encode()
-            refers_to = revisits.get(hashlib.sha256(payload).hexdigest()) if revisits and len(payload) >= LEAST_REPEATED else None
-            out.write(gzip.compress(record(page, url or "", payload, refers_to, captured), mtime=0))
+            refers_to = original if (page, digest) == repeated else None
+            out.write(gzip.compress(record(page, url or "", html.encode(), refers_to, captured), mtime=0))
             records += 1
     if out:
         close()
     yield pd.DataFrame(done, columns=["name", "records", "bytes"])
 
 
-def write_archive(pages: DataFrame, folder: str, captured: str = CAPTURED) -> DataFrame:
+def write_archive(
+    pages: DataFrame, folder: str, captured: str = CAPTURED, range_bytes: int = RANGE_BYTES, file_bytes: int = FILE_BYTES
+) -> DataFrame:
     """Write ``pages`` (page_id, url, html) to WARC files below ``folder`` and return the manifest.
 
     ``folder`` must be new and visible to all executors.  Null html is an
     empty payload, a null url an empty one.  Of equal payloads the page with
     the least id is the response; rows that repeat that id are responses too.
-    An empty table gives an empty manifest.
+    An empty table gives an empty manifest.  The number of files follows the
+    size of the payloads: a range holds about ``range_bytes`` of them, and a
+    file is closed once it has ``file_bytes`` after compression.
     """
     ship_package(pages.sparkSession)
     store, root = fs.FileSystem.from_uri(folder)
     store.create_dir(root)
     pages = pages.select(F.col("page_id").cast("long"), "url", F.coalesce("html", F.lit("")).alias("html"))
-    digests = pages.where(F.octet_length("html") >= LEAST_REPEATED).select("page_id", F.sha2("html", 256).alias("digest"))
+    ranges = 1 + (pages.agg(F.sum(F.octet_length("html"))).first()[0] or 0) // range_bytes
+    pages = pages.withColumn("digest", F.sha2("html", 256))
+    digests = pages.where(F.octet_length("html") >= LEAST_REPEATED).select("page_id", "digest")
     repeated = digests.groupBy("digest").agg(F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1 and first is not null")
     revisits = digests.join(repeated, "digest").where("page_id is null or page_id != first").select("page_id", "first", "digest").distinct()
-    rows = pages.withColumn("first", F.lit(None).cast("long")).withColumn("digest", F.lit(None).cast("string")).unionByName(revisits, allowMissingColumns=True)
-    rows = rows.withColumn("range", F.coalesce(F.floor(F.col("page_id") / RANGE), F.lit(0)).cast("long"))
-    ordered = rows.repartition("range").sortWithinPartitions("range", "page_id", F.col("html").isNotNull(), "url")
-    files = materialise(ordered.mapInPandas(partial(_write_files, folder=folder, captured=captured), MANIFEST))
+    rows = pages.withColumn("first", F.lit(None).cast("long")).unionByName(revisits, allowMissingColumns=True)
+    ranged = rows.repartitionByRange(ranges, "page_id", "digest").withColumn("range", F.spark_partition_id())
+    ordered = ranged.sortWithinPartitions("page_id", "digest", F.col("html").isNotNull(), "url")
+    files = materialise(ordered.mapInPandas(partial(_write_files, folder=folder, captured=captured, file_bytes=file_bytes), MANIFEST))
     files.write.parquet(f"{folder}/manifest")
     return files
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import math
 import os
+import random
 import uuid
 import zlib
 from collections import Counter
@@ -103,7 +104,7 @@ def test_archive_round_trip(spark):
     rows = [(1, "http://a/ü?q=1", long), (2, None, "short"), (3, "http://b", long), (4, "http://c", "short"), (5000, "u\nv", long), (6, "http://d", None)]
     folder = workspace_path(spark, f"archive-test-{uuid.uuid4().hex}")
     manifest = write_archive(spark.createDataFrame(rows, "page_id long, url string, html string"), folder)
-    assert manifest.count() == 2
+    assert manifest.count() == 1
     found = {r["page_id"]: r for r in read_archive(spark, folder).collect()}
     assert {i: (r["record_type"], r["refers_to"]) for i, r in found.items()} == {
         1: ("response", None), 2: ("response", None), 3: ("revisit", 1), 4: ("response", None), 5000: ("revisit", 1), 6: ("response", None)
@@ -144,3 +145,33 @@ def test_chat_turns_survive_rendering(spark):
     assert found[1]["loss_sha256"] == hashlib.sha256("".join(said).encode()).hexdigest() and found[1]["loss_chars"] == sum(map(len, said))
     assert found[2]["n_turns"] == 2 and found[2]["turns_sha256"] == hashlib.sha256(b"\n\n\n\n").hexdigest() and len(found) == 3
     assert format_chats(turns.limit(0)).count() == 0
+
+
+def test_archive_files_follow_the_size_of_pages_not_their_ids(spark):
+    rng = random.Random(5)
+    # made-up pages: ids far apart, payloads that hardly compress, every fifth one a repeat
+    texts = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz0123456789", k=2000)) for _ in range(100)]
+    rows = [(i * 10**9, f"http://site.example/{i}", texts[i // 5 if i % 5 == 0 else i]) for i in range(100)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    one = write_archive(pages, workspace_path(spark, f"archive-test-{uuid.uuid4().hex}")).collect()
+    assert [f["records"] for f in one] == [100]
+
+    contents = []
+    for _ in range(2):
+        folder = workspace_path(spark, f"archive-test-{uuid.uuid4().hex}")
+        files = write_archive(pages, folder, range_bytes=50_000, file_bytes=10_000).collect()
+        assert sum(f["records"] for f in files) == 100 and 8 < len(files) < 30
+        assert max(f["bytes"] for f in files) < 10_000 + 3000
+        assert any(f["name"].endswith("-00001.warc.gz") for f in files)
+        stored = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.gz").load(folder)
+        contents.append(sorted(bytes(r["content"]) for r in stored.select("content").collect()))
+    assert contents[0] == contents[1]
+
+    found = {r["page_id"]: r for r in read_archive(spark, folder).collect()}
+    least = {}
+    for page, _, html in rows:
+        least.setdefault(html, page)
+    for page, _, html in rows:
+        first = least[html]
+        assert found[page]["refers_to"] == (None if first == page else first)
+        assert found[page]["payload"] == (html.encode() if first == page else None)
