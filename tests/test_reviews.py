@@ -88,3 +88,21 @@ def test_review_queue_files_keep_review_order(spark, data_root, scratch):
             got += [int(r.rec_id) for r in part.select("rec_id").collect()]
         want = [r.rec_id for r in expected.where(F.col("queue") == q).select("rec_id").collect()]
         assert got == want
+
+
+def test_reviews_of_a_shared_title_are_reduced_before_they_meet_its_records(spark):
+    # made up: 300 records and 300 reviews share a title, which are 90,000 pairs
+    theses = spark.range(300).selectExpr("id rec_id", "string(null) doi", "'Generic' title")
+    revs = spark.range(300).selectExpr(
+        "id review_id", "bigint(null) rec_id", "'Generic' title", "string(null) doi", "if(id % 3 = 0, 'eee', 'other') verified_category",
+        "'ann' reviewer", "int(id % 2 + 1) review_round", "timestamp_seconds(id) reviewed_at",
+    )
+    per_round = reviews.named_reviews(revs, theses, ("review_round",))
+    assert per_round.count() == 600
+    want, got = (
+        sorted(map(tuple, reviews.current_verdicts(named).collect())) for named in (reviews.named_reviews(revs, theses), per_round)
+    )
+    assert want == got and got[0][1:3] == ("other", 299) and got[0][-1] == 300
+    weak = theses.selectExpr("rec_id", "if(rec_id < 100, 'EEE', null) category")
+    progress = reviews.round_progress(per_round, weak, revs.select("review_round")).orderBy("review_round").collect()
+    assert [tuple(r) for r in progress] == [(1, 300, 0, 0.0, 300), (2, 300, 0, 0.0, 300)]
