@@ -85,3 +85,14 @@ def test_shared_search_equals_one_search_per_pattern(spark):
             expected = [k for k, hit in enumerate(spark.range(1).select(*one_by_one).first()) if hit]
         assert got[i] == expected, text
     assert labels.with_matched_terms(frame, "text", []).where("size(matched) > 0").count() == 0
+
+
+def test_a_filter_on_the_label_does_not_repeat_the_search(spark):
+    clean = spark.createDataFrame(
+        [(1, "a", "forest river", None), (2, "a", "forest and river soil", ""), (3, "a", "novel", None)],
+        "rec_id long, institution string, title string, abstract string",
+    )
+    rules = [labels.Rule(1, "eee", "regex", r"\bforest"), labels.Rule(2, "geology", "regex", r"\bsoil")]
+    ambiguous = labels.weak_labels(clean, rules).where("label_status = 'ambiguous'").select("rec_id", "is_geo")
+    assert sorted(map(tuple, ambiguous.collect())) == [(1, False), (2, True)]
+    assert ambiguous._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract_all") == 1
