@@ -85,7 +85,8 @@ def grown_training(
     only its reviewed ambiguous records are kept for the rounds.
     """
     seed_set = training.stored_split(spark, tables_dir, seed).drop("split")
-    named = materialise(reviews.named_reviews(all_reviews(spark, tables_dir, imported), tables.theses(spark, tables_dir)))
+    revs = all_reviews(spark, tables_dir, imported)
+    named = materialise(reviews.named_reviews(revs, tables.theses(spark, tables_dir), ("review_round",)))
     weak = labelling.weak_labelled(spark, tables_dir, keep=("title", "abstract")).where(F.col("label_status") == "ambiguous")
     known = materialise(
         weak.drop("category")
