@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 import numpy as np
 import pytest
 from pyspark.ml.functions import vector_to_array
@@ -79,3 +81,28 @@ def test_most_candidates_of_the_program_model_hold_field_words(spark, data_root)
     found = rounds.positive_candidates(spark, tables).select("rec_id").join(labelling.weak_label_corpus(spark, tables), "rec_id")
     n, n_likely = found.agg(F.count("*"), F.count_if(F.col("label_status").isin("positive_eee", "ambiguous"))).first()
     assert n > 0 and 2 * n_likely >= n
+
+
+def test_fits_in_tasks_equal_distributed_ones(folds, monkeypatch):
+    monkeypatch.setattr(tuning, "TOLERANCE", 1e-9)
+
+    def probs() -> list[float]:
+        return [r["prob"] for r in tuning.held_out_scores([folds], GRID[:3]).orderBy("grid", "fold", "prob").collect()]
+
+    in_tasks = probs()
+    monkeypatch.setattr(tuning, "TASK_VALUES", 0)
+    assert len(in_tasks) == 3 * 240 and np.allclose(in_tasks, probs(), atol=2e-3)
+
+
+def test_a_larger_grid_needs_no_more_jobs(spark, folds):
+    def jobs_so_far() -> int:
+        group = f"count-{uuid.uuid4()}"
+        spark.sparkContext.setJobGroup(group, "numbers the next job")
+        spark.sparkContext.parallelize([1], 1).count()
+        return max(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    marks = [jobs_so_far()]
+    for grid in (GRID[:1], [(penalty, mixture) for penalty in (0.01, 0.1, 1.0) for mixture in (0.0, 0.5, 1.0)]):
+        tuning.held_out_scores([folds], grid)
+        marks.append(jobs_so_far())
+    assert marks[2] - marks[1] <= marks[1] - marks[0] + 5
