@@ -176,3 +176,8 @@ def test_near_duplicate_clusters_match_union_find(spark):
     expected = {r: (min(c), len(c)) for c in comps.values() if len(c) > 1 for r in c}
     assert got == expected
     assert got[7] == (1, 4) and got[9] == (8, 2)
+
+
+def test_terms_are_counted_without_a_shuffle(spark):
+    plan = features.token_rows(_docs(spark), "combined_text", ["the"])._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Aggregate" not in plan
