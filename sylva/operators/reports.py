@@ -86,13 +86,15 @@ def abstract_length_quantiles(clean: DataFrame, accuracy: int = 10_000) -> DataF
     )
 
 
-def top_terms_by_institution(tokens: DataFrame, clean: DataFrame, top: int = 20) -> DataFrame:
-    """Each institution's most widespread terms by document frequency."""
-    per = (
-        tokens.join(clean.select("rec_id", "institution"), on="rec_id")
-        .groupBy("institution", "term")
-        .agg(F.count(F.lit(1)).cast("bigint").alias("n_docs"))
-    )
+def top_terms_by_institution(tokens: DataFrame, clean: DataFrame | None = None, top: int = 20) -> DataFrame:
+    """Each institution's most widespread terms by document frequency.
+
+    ``tokens`` has a row per record and term, with the record's
+    ``institution``; without that column, ``clean`` gives it by ``rec_id``.
+    """
+    if clean is not None:
+        tokens = tokens.join(clean.select("rec_id", "institution"), on="rec_id")
+    per = tokens.groupBy("institution", "term").agg(F.count(F.lit(1)).cast("bigint").alias("n_docs"))
     w = Window.partitionBy("institution").orderBy(F.col("n_docs").desc(), F.col("term").asc())
     return (
         per.withColumn("rank", F.row_number().over(w).cast("int"))

@@ -64,9 +64,9 @@ def frequent_terms_approx(spark: SparkSession, tables_dir: str, support: float =
 
 def top_terms_by_institution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each institution's twenty most widespread terms by document frequency."""
-    docs = clean_docs(spark, tables_dir)
-    tokens = features.token_rows(docs, "combined_text", features.english_stop_words())
-    return reports.top_terms_by_institution(tokens, docs)
+    docs = clean_docs(spark, tables_dir).where("rec_id is not null")
+    tokens = features.token_rows(docs, "combined_text", features.english_stop_words(), keep=("institution",))
+    return reports.top_terms_by_institution(tokens)
 
 
 # --------------------------------------------------------------- corpus

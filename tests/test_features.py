@@ -6,7 +6,7 @@ from collections import Counter
 
 import numpy as np
 
-from sylva.operators import dedup, features, model
+from sylva.operators import dedup, features, model, reports
 
 
 def _docs(spark):
@@ -181,3 +181,11 @@ def test_near_duplicate_clusters_match_union_find(spark):
 def test_terms_are_counted_without_a_shuffle(spark):
     plan = features.token_rows(_docs(spark), "combined_text", ["the"])._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan and "Aggregate" not in plan
+
+
+def test_top_terms_of_records_that_name_their_institution(spark):
+    rows = [(1, "a", "Soil, soil, soil"), (2, "a", "river soil"), (3, "a", "river bog"), (4, "b", None), (5, None, "bog")]
+    docs = spark.createDataFrame(rows, "rec_id long, institution string, combined_text string")
+    found = reports.top_terms_by_institution(features.token_rows(docs, "combined_text", [], keep=("institution",)), top=2)
+    assert {tuple(r) for r in found.collect()} == {("a", 1, "river", 2), ("a", 2, "soil", 2), (None, 1, "bog", 1)}
+    assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
