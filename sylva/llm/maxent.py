@@ -75,11 +75,26 @@ def choices(one: np.ndarray, two: np.ndarray, groups: np.ndarray, slots: int) ->
     return rows, np.concatenate([classes, within])
 
 
+def shares(weights: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Logits of all options of every choice, less the largest; their exponentials; and the sums of these."""
+    logits = weights.take(rows[:, 0], axis=0)
+    for feature in range(1, rows.shape[1]):
+        logits += weights.take(rows[:, feature], axis=0)
+    logits -= logits.max(axis=1, keepdims=True)
+    odds = np.exp(logits)
+    return logits, odds, odds @ np.ones(WAYS, dtype=odds.dtype)
+
+
 def log_probabilities(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """Natural log-probability of every option of every choice."""
-    logits = weights[rows[:, 0]] + weights[rows[:, 1]] + weights[rows[:, 2]] + weights[rows[:, 3]]
-    logits -= logits.max(axis=1, keepdims=True)
-    return logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
+    logits, _, sums = shares(weights, rows)
+    return logits - np.log(sums)[:, None]
+
+
+def log_likelihood(weights: np.ndarray, rows: np.ndarray, outcomes: np.ndarray) -> float:
+    """Natural log-probability of all outcomes together."""
+    logits, _, sums = shares(weights, rows)
+    return (logits[np.arange(len(outcomes)), outcomes] - np.log(sums)).sum(dtype=np.float64)
 
 
 def _sorting(rows: np.ndarray) -> np.ndarray:
@@ -99,17 +114,30 @@ class Trainer:
 
     def step(self, one: np.ndarray, two: np.ndarray, groups: np.ndarray) -> None:
         rows, outcomes = choices(one, two, groups, len(self.weights))
-        gradient = np.exp(log_probabilities(self.weights, rows))
+        _, gradient, sums = shares(self.weights, rows)
+        gradient /= sums[:, None]
         gradient[np.arange(len(outcomes)), outcomes] -= 1
-        flat = rows.T.ravel()
+        # few biases have many choices each: one product adds them up
+        with_bias = (rows[:, 0] == np.arange(WAYS + 1)[:, None]).astype(gradient.dtype)
+        n_with_bias = with_bias.sum(axis=1)
+        biases = np.flatnonzero(n_with_bias)
+        self._move(biases, (with_bias @ gradient)[biases], n_with_bias[biases])
+        flat = rows[:, 1:].T.ravel()
         order = _sorting(flat)
         ordered = flat[order]
-        starts = np.flatnonzero(np.diff(ordered, prepend=-1))
-        touched = ordered[starts]
-        sums = np.add.reduceat(gradient[order % len(outcomes)], starts)
-        self.squares[touched] += sums**2
-        self.weights[touched] -= STEP * sums / np.sqrt(self.squares[touched])
-        self.seen[touched] += np.diff(starts, append=len(ordered))
+        starts = np.append(0, np.flatnonzero(ordered[1:] != ordered[:-1]) + 1)
+        sums = np.add.reduceat(gradient.take(order % len(outcomes), axis=0), starts)
+        self._move(ordered[starts], sums, np.diff(starts, append=len(ordered)))
+
+    def _move(self, touched: np.ndarray, sums: np.ndarray, seen: np.ndarray) -> None:
+        """One step on the rows ``touched``, given the sums of their gradients and how many choices had them."""
+        squares = self.squares.take(touched, axis=0)
+        squares += sums * sums
+        self.squares[touched] = squares
+        sums *= STEP
+        sums /= np.sqrt(squares, out=squares)
+        self.weights[touched] -= sums
+        self.seen[touched] += seen
 
 
 def _merged(parts: list[tuple]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -185,7 +213,7 @@ def _score(
             for at in range(0, len(words), BATCH_TOKENS):
                 part = slice(at, at + BATCH_TOKENS)
                 wanted, outcomes = choices(one[part], two[part], groups[part], len(weights))
-                chosen += log_probabilities(weights, wanted)[np.arange(len(outcomes)), outcomes].sum(dtype=np.float64)
+                chosen += log_likelihood(weights, wanted, outcomes)
             place = np.minimum(np.searchsorted(frequent, words), max(len(frequent) - 1, 0))
             common = frequent[place] == words if len(frequent) else np.zeros(len(words), dtype=bool)
             rows.append(

@@ -175,3 +175,24 @@ def test_archive_files_follow_the_size_of_pages_not_their_ids(spark):
         first = least[html]
         assert found[page]["refers_to"] == (None if first == page else first)
         assert found[page]["payload"] == (html.encode() if first == page else None)
+
+
+def test_a_step_moves_each_weight_row_by_the_sum_of_its_gradients():
+    rng = np.random.default_rng(5)
+    one, two = rng.integers(1, 9, (2, 400)).astype(np.uint64)
+    groups = rng.integers(0, maxent.GROUPS, 400)
+    trainer = maxent.Trainer(1 << 12)
+    trainer.weights[:] = rng.normal(size=trainer.weights.shape)
+    before = trainer.weights.astype(float)
+    rows, outcomes = maxent.choices(one, two, groups, 1 << 12)
+    logits = before[rows].sum(axis=1)
+    gradient = np.exp(logits) / np.exp(logits).sum(axis=1, keepdims=True) - np.eye(maxent.WAYS)[outcomes]
+    sums, seen = np.zeros_like(before), np.zeros(1 << 12)
+    for feature in rows.T:
+        np.add.at(sums, feature, gradient)
+        np.add.at(seen, feature, 1)
+    trainer.step(one, two, groups)
+    assert np.allclose(trainer.weights, before - maxent.STEP * sums / np.sqrt(1e-2 + sums**2), atol=1e-4)
+    assert np.array_equal(trainer.seen, seen)
+    chosen = logits[np.arange(800), outcomes] - np.log(np.exp(logits).sum(axis=1))
+    assert np.isclose(maxent.log_likelihood(before, rows, outcomes), chosen.sum())
