@@ -25,7 +25,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -40,20 +40,19 @@ SHINGLE = 5
 def with_shingle_hashes(docs: DataFrame, text_col: str, out_col: str = "sh", size: int = SHINGLE) -> DataFrame:
     """Add the distinct hashes of the ``size``-word shingles of lower-cased, white-space split text.
 
-    Shingles are built by zipping the word array with its shifted slices,
-    so no lambda refers back to the word array: Catalyst inlines that
-    expression into every place it is used, and a reference inside a lambda
-    would split the text again for every shingle.  Texts of fewer than
+    The words are the argument of a lambda and the hashes come out of a
+    generator.  Catalyst can't inline either into the places where they are
+    used, so every text is split and hashed once.  Texts of fewer than
     ``size`` words get null.
     """
     words = F.split(F.regexp_replace(F.lower(F.col(text_col)), r"(?U)^\s+|\s+$", ""), r"(?U)\s+")
-    n = F.size(words)
-    joined = words
-    for k in range(1, size):
-        joined = F.zip_with(joined, F.slice(words, k + 1, n), lambda a, b: F.concat(a, F.lit(" "), b))
-    first = F.slice(joined, 1, F.greatest(n - size + 1, F.lit(1)))
-    hashes = F.transform(first, lambda s: F.xxhash64(s))
-    return docs.withColumn(out_col, F.when(n >= size, F.array_sort(F.array_distinct(hashes))))
+
+    def hashes(words: Column) -> Column:
+        starts = F.sequence(F.lit(0), F.size(words) - size)
+        shingles = F.transform(starts, lambda at: F.xxhash64(F.concat_ws(" ", *[F.get(words, at + k) for k in range(size)])))
+        return F.when(F.size(words) >= size, F.sort_array(F.array_distinct(shingles)))
+
+    return docs.select("*", F.explode(F.transform(F.array(words), hashes)).alias(out_col))
 
 
 def _splitmix(x: np.ndarray) -> np.ndarray:

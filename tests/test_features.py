@@ -128,6 +128,15 @@ def test_near_duplicates_match_brute_force(spark):
     assert (1, 3) in got and got[(1, 3)] == 1.0
 
 
+def test_shingles_split_every_text_once(spark):
+    docs = spark.createDataFrame([(1, " One two  three four five six "), (2, "too short"), (3, None)], "rec_id long, abstract string")
+    hashed = dedup.with_shingle_hashes(docs, "abstract")
+    grouped = hashed.where("sh is not null").selectExpr("rec_id", "sh", "xxhash64(sh) as gid")
+    assert grouped._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
+    expected = spark.sql("select sort_array(array(xxhash64('one two three four five'), xxhash64('two three four five six'))) as sh").first().sh
+    assert [(row.rec_id, row.sh) for row in hashed.orderBy("rec_id").collect()] == [(1, expected), (2, None), (3, None)]
+
+
 def test_near_duplicate_clusters_match_union_find(spark):
     base = [f"w{i}" for i in range(200)]
     step1 = list(base)
