@@ -121,13 +121,17 @@ def write_add_reviewed_training(spark: SparkSession, tables_dir: str, out_dir: s
 
 
 def ambiguous_scored(spark: SparkSession, tables_dir: str, seed: int = sampling.DEFAULT_SEED) -> DataFrame:
-    """Ambiguous weakly labelled records with model probabilities."""
+    """Ambiguous weakly labelled records with model probabilities.
+
+    They are kept, because queues compare a probability several times and
+    sorting reads its input twice: each would label and score the corpus again.
+    """
     model = training.saved_model(spark, tables_dir, seed)
     weak = labelling.weak_labelled(spark, tables_dir, keep=("title", "abstract"))
     amb = weak.where(F.col("label_status") == "ambiguous").select(
         "rec_id", "institution", "title", "abstract", "combined_text", "is_geo", "is_social"
     )
-    return score(model, amb).drop("combined_text")
+    return materialise(score(model, amb).drop("combined_text"))
 
 
 def review_order() -> list[Column]:

@@ -129,3 +129,25 @@ def test_training_grows_by_the_latest_verdict_up_to_each_round(spark, monkeypatc
     assert kept[0].count() == 400  # a row per record and round
     for rows, verdict in ((first, "EEE"), (second, "other")):
         assert rows.where("origin = 'review'").groupBy("category").count().collect() == [(verdict, 199)]
+
+
+def test_ambiguous_records_are_scored_once_for_all_queues(spark, monkeypatch):
+    from pyspark.sql.types import DoubleType
+
+    from sylva.plans import labelling, training
+
+    # made up: 100 ambiguous records; the stand-in for the model counts the records that it scores
+    scored = spark.sparkContext.accumulator(0)
+
+    def prob(rec_id):
+        scored.add(1)
+        return rec_id / 100
+
+    weak = spark.range(100).selectExpr(
+        "id rec_id", "'x' institution", "'t' title", "'a' abstract", "'t a' combined_text", "false is_geo", "false is_social", "'ambiguous' label_status"
+    )
+    monkeypatch.setattr(labelling, "weak_labelled", lambda *_, **__: weak)
+    monkeypatch.setattr(training, "saved_model", lambda *_: None)
+    monkeypatch.setattr(review, "score", lambda _, docs: docs.withColumn("prob_eee", F.udf(prob, DoubleType())("rec_id")))
+    queues = review.review_queues(spark, "").collect()
+    assert len(queues) == scored.value == 100
