@@ -198,3 +198,17 @@ def test_top_terms_of_records_that_name_their_institution(spark):
     found = reports.top_terms_by_institution(features.token_rows(docs, "combined_text", [], keep=("institution",)), top=2)
     assert {tuple(r) for r in found.collect()} == {("a", 1, "river", 2), ("a", 2, "soil", 2), (None, 1, "bog", 1)}
     assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_vocabulary_reaches_the_jvm_in_a_few_calls(spark, monkeypatch):
+    from pyspark.ml.feature import CountVectorizerModel
+
+    terms = [f"térm{i}" for i in range(500)]
+    client, calls = spark.sparkContext._gateway._gateway_client, []
+    send = client.send_command
+    monkeypatch.setattr(client, "send_command", lambda *a, **k: calls.append(1) or send(*a, **k))
+    counter = features.vocabulary_counter(terms, "terms", "counts")
+    assert len(calls) < 200 and counter.vocabulary == terms
+    docs = spark.createDataFrame([(["térm3", "térm499", "térm3", "none"],), ([],)], "terms array<string>")
+    usual = CountVectorizerModel.from_vocabulary(terms, inputCol="terms", outputCol="counts")
+    assert counter.transform(docs).collect() == usual.transform(docs).collect()
